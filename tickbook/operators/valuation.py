@@ -25,7 +25,6 @@ from tickbook.operators.ordering import DEFAULT_BUCKET_SECONDS, time_bucket, wit
 DEFAULT_BIN_SECONDS = 60
 VALUE_COLUMNS = ["owner", "symbol", "amount", "value", "ts", "seq", "trigger"]
 FEED_COLUMNS = ["trigger", "owner", "symbol", "amount", "value", "ts", "seq"]
-ONE_MICROSECOND = F.expr("INTERVAL 1 MICROSECOND")
 
 
 def _bins(lo: Column, hi: Column, bin_seconds: float) -> Column:
@@ -67,7 +66,7 @@ def _value_positions_at(tick_spans: DataFrame, positions: DataFrame,
                         bin_seconds: float) -> DataFrame:
     """Join positions to tick validity spans [start, next_start) of their symbol."""
     caps = positions.groupBy("symbol").agg(F.max("ts").alias("_cap"))
-    last_needed = F.least(F.col("_next") - ONE_MICROSECOND, F.col("_cap"))
+    last_needed = F.least(F.col("_next") - F.expr("INTERVAL 1 MICROSECOND"), F.col("_cap"))
     spans = (tick_spans.join(caps, "symbol")
              .withColumn("_hi", last_needed)
              .where(F.col("_start") <= F.col("_hi"))
