@@ -102,3 +102,55 @@ def delivery_errors(outcomes: DataFrame,
     numbered = number_in_order(errors.select("writer", "seq", "ts", "error"), ["writer"],
                                "total_errors", bucket_seconds)
     return numbered.select("writer", "seq", "ts", "error", "total_errors")
+
+
+CARRY_COLUMNS = ["base_count", "base_start"]
+
+
+def continue_blocks(counted: DataFrame, keys: Sequence[str], block: int, carry: DataFrame,
+                    clock_start: DataFrame,
+                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Block reports for a new slice of events, continuing counters from ``carry``.
+
+    ``counted`` holds the slice's rows that fill blocks, all later in
+    ``(ts, seq)`` than anything counted before. ``carry`` holds, per key,
+    ``base_count`` (rows counted so far) and ``base_start`` (start of the open
+    block); keys missing from it start from ``clock_start`` (keys,
+    ``start_ts``) with a count of zero. Returns the slice's reports and the
+    carry to keep for the next slice.
+    """
+    keys = list(keys)
+    if not keys:
+        counted = counted.withColumn("_all", F.lit(0))
+        carry = carry.withColumn("_all", F.lit(0)) if "_all" not in carry.columns else carry
+        clock_start = clock_start.withColumn("_all", F.lit(0))
+        reports, new_carry = continue_blocks(counted, ["_all"], block, carry, clock_start,
+                                             bucket_seconds)
+        return reports.drop("_all"), new_carry.drop("_all")
+    fresh = (clock_start.join(carry.select(*keys), keys, "left_anti")
+             .select(*keys, F.lit(0).cast("long").alias("base_count"),
+                     F.col("start_ts").alias("base_start")))
+    carry_all = carry.select(*keys, *CARRY_COLUMNS).unionByName(fresh)
+    numbered = number_in_order(counted.select(*keys, "ts", "seq"), keys, "_local", bucket_seconds)
+    idx = F.col("base_count") + F.col("_local")
+    ends = (numbered.join(carry_all.select(*keys, "base_count"), keys)
+            .withColumn("_idx", idx)
+            .where(F.col("_idx") % block == 0)
+            .select(*keys, (F.col("_idx") / block - 1).cast("long").alias("block"),
+                    F.col("ts").alias("_end"), F.col("seq").alias("last_seq")))
+    first = carry_all.select(*keys, (F.col("base_count") / block).cast("long").alias("block"),
+                             F.col("base_start").alias("_start"))
+    later = ends.select(*keys, (F.col("block") + 1).alias("block"), F.col("_end").alias("_start"))
+    elapsed = F.unix_millis("_end") - F.unix_millis("_start")
+    reports = (ends.join(first.unionByName(later), [*keys, "block"])
+               .select(*keys, "block", F.lit(block).cast("long").alias("n"),
+                       elapsed.alias("elapsed_ms"), "last_seq", F.col("_end").alias("end_ts"))
+               .withColumn("per_second", rate(F.col("n"), F.col("elapsed_ms")))
+               .select(*keys, *REPORT_COLUMNS, "end_ts"))
+    counts = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    last_end = ends.groupBy(*keys).agg(F.max(F.struct("block", "_end")).alias("_last"))
+    new_carry = (carry_all.join(counts, keys, "left").join(last_end, keys, "left")
+                 .select(*keys,
+                         (F.col("base_count") + F.coalesce(F.col("_n"), F.lit(0))).alias("base_count"),
+                         F.coalesce(F.col("_last._end"), F.col("base_start")).alias("base_start")))
+    return reports, new_carry

@@ -91,14 +91,13 @@ def parse_positions(messages: DataFrame) -> DataFrame:
     )
 
 
-def quote_rejects(log: DataFrame) -> DataFrame:
-    """Quote-subject messages that fail validation, with the first failed check.
+def reject_quotes(checked: DataFrame) -> DataFrame:
+    """Failed quote messages from decoded messages carrying ``utf8_ok``.
 
-    Reads the raw log (the encoding check needs the stored bytes). Reasons, in
-    order: ``subject`` (not two parts), ``null`` (no payload), ``encoding``
-    (bytes not valid UTF-8), ``number`` (payload not a number).
+    Reasons, in order: ``subject`` (not two parts), ``null`` (no payload),
+    ``encoding`` (bytes not valid UTF-8), ``number`` (payload not a number).
     """
-    msgs = decoded_with_validity(log, subjects.matches(F.col("subject"), QUOTE_SUBSCRIPTION))
+    msgs = checked.where(subjects.matches(F.col("subject"), QUOTE_SUBSCRIPTION))
     subject_ok = quote_subject_ok(F.col("subject"))
     payload = F.col("payload")
     reason = (F.when(~subject_ok, "subject")
@@ -109,15 +108,25 @@ def quote_rejects(log: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def position_rejects(log: DataFrame) -> DataFrame:
-    """Messages on ``positions`` that fail validation, with the first failed check.
+def quote_rejects(log: DataFrame) -> DataFrame:
+    """Quote-subject messages of the raw log that fail validation, with a reason.
+
+    Reads the raw log (the encoding check needs the stored bytes); see
+    :func:`reject_quotes` for the reasons.
+    """
+    return reject_quotes(decoded_with_validity(
+        log, subjects.matches(F.col("subject"), QUOTE_SUBSCRIPTION)))
+
+
+def reject_positions(checked: DataFrame) -> DataFrame:
+    """Failed position messages from decoded messages carrying ``utf8_ok``.
 
     Reasons, in order: ``null``, ``encoding``, ``fields`` (not three fields),
     ``number`` (third field not a number). A row is rejected only when it fails
     the validation of :func:`valid_positions`, so the two are disjoint and
     together cover every message on ``positions``.
     """
-    msgs = decoded_with_validity(log, F.col("subject") == F.lit(POSITIONS_SUBJECT))
+    msgs = checked.where(F.col("subject") == F.lit(POSITIONS_SUBJECT))
     payload = F.col("payload")
     fields_ok = position_fields_ok(payload)
     number_ok = numbers.is_number(F.get(_position_fields(payload), 2))
@@ -130,6 +139,12 @@ def position_rejects(log: DataFrame) -> DataFrame:
             .select("seq", "ts", "subject", "payload", reason.alias("reason")))
 
 
+def position_rejects(log: DataFrame) -> DataFrame:
+    """Messages of the raw log on ``positions`` that fail validation, with a reason."""
+    return reject_positions(decoded_with_validity(
+        log, F.col("subject") == F.lit(POSITIONS_SUBJECT)))
+
+
 def quote_line_rejects(lines: DataFrame, ingested: DataFrame) -> DataFrame:
     """Uploaded quote lines that do not become a valid quote, with a reason.
 

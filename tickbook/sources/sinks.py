@@ -29,12 +29,12 @@ def write_messages(formatted: DataFrame, subject: str = VALUE_UPDATES_SUBJECT) -
 
 
 def append_batch(df: DataFrame, folder: str, batch_id: str | int) -> None:
-    """Append ``df`` to ``folder`` as partition ``batch=<batch_id>``, idempotently."""
-    (df.withColumn("batch", F.lit(str(batch_id)))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch")
-       .parquet(folder))
+    """Append ``df`` to ``folder`` as partition ``batch=<batch_id>``, idempotently.
+
+    Only that partition's folder is (re)written; an empty batch still leaves
+    a file carrying the schema, so the folder can always be read.
+    """
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
 
 
 def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
