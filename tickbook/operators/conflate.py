@@ -28,14 +28,25 @@ def conflate_quotes(quotes: DataFrame, width_seconds: float = 1.0) -> DataFrame:
     The reduction is partial per input partition (map-side combine), then
     final per (symbol, window), so a hot symbol costs one row per window and
     partition in the shuffle. Row order and redelivered copies do not matter.
+    On a stream the window is Spark's event-time ``window`` so that a
+    watermark can close it; on a table it is plain integer arithmetic on the
+    epoch microseconds, which is cheaper and gives the same windows.
     """
-    w = F.window("ts", window_spec(width_seconds))
-    grouped = (quotes.groupBy("symbol", w.alias("w"))
-               .agg(F.max(F.struct("ts", "seq", "price")).alias("_last")))
+    last = F.max(F.struct("ts", "seq", "price")).alias("_last")
+    if quotes.isStreaming:
+        w = F.window("ts", window_spec(width_seconds))
+        grouped = quotes.groupBy("symbol", w.alias("w")).agg(last)
+        start, end = F.col("w.start"), F.col("w.end")
+    else:
+        width = int(round(width_seconds * 1_000_000))
+        index = F.floor(F.unix_micros("ts") / F.lit(width)).cast("long")
+        grouped = quotes.groupBy("symbol", index.alias("_w")).agg(last)
+        start = F.timestamp_micros(F.col("_w") * F.lit(width))
+        end = F.timestamp_micros((F.col("_w") + 1) * F.lit(width))
     return grouped.select(
         "symbol",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
         F.col("_last.price").alias("price"),
         F.col("_last.seq").alias("seq"),
     )

@@ -46,27 +46,45 @@ def _quotes_and_positions(log: DataFrame):
     return parse.parse_quotes(msgs), parse.parse_positions(msgs)
 
 
+def valuation_inputs(log: DataFrame, width_seconds: float = VALUATION_SECONDS
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Ticks and positions from one scan of the log, each checkpointed once.
+
+    Quote and position messages are de-duplicated in a single shuffle; the
+    small tick table and the position table are then written to the
+    session's checkpoint folder, so the valuation joins that read them
+    several times never repeat the log's scan and shuffle.
+    """
+    quotes, positions = _quotes_and_positions(log)
+    ticks = conflate.conflate_quotes(quotes, width_seconds)
+    return ticks.checkpoint(), positions.checkpoint()
+
+
 def valuation_job(log: DataFrame, quote_scope: str = "per_symbol",
                   value_log: str | None = None, positions_out: str | None = None,
-                  keep: int = VALUE_LOG_LIMIT, width_seconds: float = VALUATION_SECONDS) -> DataFrame:
+                  keep: int = VALUE_LOG_LIMIT, width_seconds: float = VALUATION_SECONDS,
+                  output: str | None = None) -> DataFrame:
     """The market value job: log → quotes and positions → values → published texts.
 
     Quotes come from subjects matching ``quotes.>``, positions from
     ``positions``; quotes are conflated per second. Rows are the market value
-    feed with its text. With ``value_log`` the texts are published as
+    feed with its text. With ``output`` the rows are stored there and later
+    steps read the stored table. With ``value_log`` the texts are published as
     value-update messages into that folder, keeping the newest ``keep``; with
     ``positions_out`` the printed form of every parsed position is written.
     """
-    quotes, positions = _quotes_and_positions(log)
-    ticks = conflate.conflate_quotes(quotes, width_seconds)
+    ticks, positions = valuation_inputs(log, width_seconds)
     feed = valuation.market_values(ticks, positions, quote_scope)
     result = feed.withColumn("text", market_value_text(
-        F.col("owner"), F.col("symbol"), F.col("amount"), F.col("value")))
+        F.col("owner"), F.col("symbol"), F.col("amount"), F.col("value"))).select(
+        "trigger", "owner", "symbol", "amount", "value", "ts", "seq", "text")
+    if output:
+        result = write_table(result, output)
     if positions_out:
         write_table(render.format_positions(positions), positions_out)
     if value_log:
         publish_values(result, value_log, keep)
-    return result.select("trigger", "owner", "symbol", "amount", "value", "ts", "seq", "text")
+    return result
 
 
 def publish_values(values_with_text: DataFrame, value_log: str,

@@ -46,6 +46,16 @@ def _ticks(spark: SparkSession, folder: str, width_seconds: float = 1.0) -> Data
     return conflate.conflate_quotes(_quotes(spark, folder), width_seconds)
 
 
+def _valuation_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Ticks (1 s) and positions, each computed once and checkpointed.
+
+    The valuation joins read both inputs several times (interval building,
+    per-symbol bounds, the joins); materialising them once keeps the log's
+    scan and de-duplication shuffle from being repeated per branch.
+    """
+    return jobs.valuation_inputs(_log(spark, folder))
+
+
 def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return read_publish_outcomes(spark, table_path(folder, "publish_outcomes"))
 
@@ -219,32 +229,38 @@ def book_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def revalue_on_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Every holder revalued at every tick of its symbol."""
-    return valuation.revalue_on_quote(_ticks(spark, folder), _positions(spark, folder))
+    ticks, positions = _valuation_inputs(spark, folder)
+    return valuation.revalue_on_quote(ticks, positions)
 
 
 def value_on_position(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving positions valued at their symbol's latest earlier tick."""
-    return valuation.value_on_position(_ticks(spark, folder), _positions(spark, folder))
+    ticks, positions = _valuation_inputs(spark, folder)
+    return valuation.value_on_position(ticks, positions)
 
 
 def value_on_position_last_tick(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving positions valued only when the single latest tick is theirs."""
-    return valuation.value_on_position_last_tick(_ticks(spark, folder), _positions(spark, folder))
+    ticks, positions = _valuation_inputs(spark, folder)
+    return valuation.value_on_position_last_tick(ticks, positions)
 
 
 def market_values(spark: SparkSession, folder: str) -> DataFrame:
     """The full market value update feed (per-symbol quote scope)."""
-    return valuation.market_values(_ticks(spark, folder), _positions(spark, folder), "per_symbol")
+    ticks, positions = _valuation_inputs(spark, folder)
+    return valuation.market_values(ticks, positions, "per_symbol")
 
 
 def market_values_last_tick(spark: SparkSession, folder: str) -> DataFrame:
     """The update feed with the single remembered quote slot."""
-    return valuation.market_values(_ticks(spark, folder), _positions(spark, folder), "last_tick")
+    ticks, positions = _valuation_inputs(spark, folder)
+    return valuation.market_values(ticks, positions, "last_tick")
 
 
 def current_holding_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every current holding valued at its symbol's latest tick."""
-    return valuation.current_holding_values(_positions(spark, folder), _ticks(spark, folder))
+    ticks, positions = _valuation_inputs(spark, folder)
+    return valuation.current_holding_values(positions, ticks)
 
 
 def incremental_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,15 +324,15 @@ def conflation_job(spark: SparkSession, folder: str) -> DataFrame:
 def valuation_job(spark: SparkSession, folder: str) -> DataFrame:
     """The valuation job, publishing texts to a value log."""
     out = work_folder(spark, "valuation", unique=True)
-    return jobs.valuation_job(_log(spark, folder), "per_symbol", f"{out}/values",
-                              f"{out}/positions")
+    return jobs.valuation_job(_log(spark, folder), "per_symbol", f"{out}/value_log",
+                              f"{out}/positions", output=f"{out}/values")
 
 
 def valuation_job_last_tick(spark: SparkSession, folder: str) -> DataFrame:
     """The valuation job with the single remembered quote slot."""
     out = work_folder(spark, "valuation-last-tick", unique=True)
-    return jobs.valuation_job(_log(spark, folder), "last_tick", f"{out}/values",
-                              f"{out}/positions")
+    return jobs.valuation_job(_log(spark, folder), "last_tick", f"{out}/value_log",
+                              f"{out}/positions", output=f"{out}/values")
 
 
 # --- counters -------------------------------------------------------------------------
