@@ -16,6 +16,7 @@ from tickbook.functions.text import (delivery_error_text, delivery_rate_text,
 from tickbook.operators import conflate, counters, parse, render, routing, valuation
 from tickbook.sources import lines as line_sources
 from tickbook.sources.messages import read_messages
+from tickbook.session import work_folder
 from tickbook.sources.sinks import write_messages, write_table
 
 CONFLATION_SECONDS = 10
@@ -40,24 +41,33 @@ def conflation_job(log: DataFrame, output: str | None = None,
 
 
 def _quotes_and_positions(log: DataFrame):
-    relevant = matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION) | (
-        F.col("subject") == F.lit(parse.POSITIONS_SUBJECT))
-    msgs = read_messages(log, where=relevant)
-    return parse.parse_quotes(msgs), parse.parse_positions(msgs)
+    """Quotes and positions, each from its own subject-filtered read of the log.
+
+    The subject filters reach the Parquet scan, so each de-duplication
+    shuffles only its own messages.
+    """
+    quotes = parse.parse_quotes(read_messages(
+        log, where=matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION)))
+    positions = parse.parse_positions(read_messages(
+        log, where=F.col("subject") == F.lit(parse.POSITIONS_SUBJECT)))
+    return quotes, positions
 
 
 def valuation_inputs(log: DataFrame, width_seconds: float = VALUATION_SECONDS
                      ) -> tuple[DataFrame, DataFrame]:
     """Ticks and positions from one scan of the log, each checkpointed once.
 
-    Quote and position messages are de-duplicated in a single shuffle; the
-    small tick table and the position table are then written to the
-    session's checkpoint folder, so the valuation joins that read them
-    several times never repeat the log's scan and shuffle.
+    The tick table and the position table are written once as Parquet under
+    the session's shared checkpoint folder and read back, so the valuation
+    joins that read them several times never repeat the log's scan and
+    de-duplication shuffle, and a lost executor costs a re-read, not a
+    recomputation from the log.
     """
+    spark = log.sparkSession
     quotes, positions = _quotes_and_positions(log)
     ticks = conflate.conflate_quotes(quotes, width_seconds)
-    return ticks.checkpoint(), positions.checkpoint()
+    folder = work_folder(spark, "valuation-inputs", unique=True)
+    return write_table(ticks, f"{folder}/ticks"), write_table(positions, f"{folder}/positions")
 
 
 def valuation_job(log: DataFrame, quote_scope: str = "per_symbol",

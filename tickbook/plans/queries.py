@@ -47,7 +47,7 @@ def _ticks(spark: SparkSession, folder: str, width_seconds: float = 1.0) -> Data
 
 
 def _valuation_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Ticks (1 s) and positions, each computed once and checkpointed.
+    """Ticks (1 s) and positions, each computed once and stored.
 
     The valuation joins read both inputs several times (interval building,
     per-symbol bounds, the joins); materialising them once keeps the log's

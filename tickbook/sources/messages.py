@@ -7,11 +7,8 @@ works on decoded, de-duplicated messages.
 De-duplication groups by ``(seq, ts, subject)``. For copies this is the same
 as grouping by ``seq`` alone, and because ``subject`` and ``ts`` are grouping
 keys, Catalyst pushes subject and time filters of downstream operators below
-the shuffle and into the Parquet scan. Rows are hash-partitioned on ``seq``
-straight after the scan (the shuffle the grouping needs anyway; copies are
-too rare for a map-side combine to pay), so the sort-based grouping and the
-payload decoding run in parallel even when one input file holds one large
-row group. The payload is decoded after the shuffle, once per message.
+the shuffle and into the Parquet scan. The payload
+is decoded after the shuffle, once per message.
 """
 
 from __future__ import annotations
@@ -38,8 +35,7 @@ def distinct_messages(log: DataFrame, where: Column | None = None) -> DataFrame:
     """
     if where is not None:
         log = log.where(where)
-    return (log.repartition("seq")
-            .groupBy("seq", "ts", "subject").agg(F.first("payload").alias("payload")))
+    return log.groupBy("seq", "ts", "subject").agg(F.first("payload").alias("payload"))
 
 
 def read_messages(log: DataFrame, after_seq: int | None = None,
