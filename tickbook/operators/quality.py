@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_LATE_SECONDS = 60
 DEFAULT_ROWS_PER_SEQ_BUCKET = 10_000
+MAX_SEQ_BUCKETS = 200_000
 
 
 def dedupe_messages(log: DataFrame) -> DataFrame:
@@ -16,12 +17,17 @@ def dedupe_messages(log: DataFrame) -> DataFrame:
 
 
 def _seq_bucket_width(messages: DataFrame, rows_per_bucket: int) -> int:
+    """Width of the ``seq`` ranges: about ``rows_per_bucket`` rows each, and
+    never more than :data:`MAX_SEQ_BUCKETS` ranges, whose one-row summaries
+    are stitched together in a single ordered pass."""
     summary = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
                            F.count(F.lit(1)).alias("n")).first()
     if summary is None or summary["n"] == 0:
         return 1
     span = int(summary["hi"]) - int(summary["lo"]) + 1
-    return max(1, -(-span * rows_per_bucket // int(summary["n"])))
+    by_rows = -(-span * rows_per_bucket // int(summary["n"]))
+    by_count = -(-span // MAX_SEQ_BUCKETS)
+    return max(1, by_rows, by_count)
 
 
 def late_messages(messages: DataFrame, late_seconds: float = DEFAULT_LATE_SECONDS,

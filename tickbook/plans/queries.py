@@ -68,6 +68,23 @@ def _position_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, table_path(folder, "position_lines"))
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared work folder and read back.
+
+    Used where a job reads the same de-duplicated messages several times
+    (numbering, per-bucket counts, block starts): the log's scan and
+    de-duplication shuffle then run once.
+    """
+    from tickbook.sources.sinks import write_table
+    return write_table(df, work_folder(spark, name, unique=True))
+
+
+def _message_keys(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    """(seq, ts, subject) of every message, one per seq, stored once."""
+    return _stored(spark, _messages(spark, folder, where).select("seq", "ts", "subject"),
+                   "message-keys")
+
+
 def _midpoint(df: DataFrame) -> dt.datetime:
     row = df.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if row["lo"] is None:
@@ -110,7 +127,7 @@ def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, folder: str, late_seconds: float = 60) -> DataFrame:
     """Messages behind the event-time watermark a live job would hold."""
-    return quality.late_messages(_messages(spark, folder), late_seconds)
+    return quality.late_messages(_message_keys(spark, folder), late_seconds)
 
 
 # --- lines -------------------------------------------------------------------
@@ -301,7 +318,7 @@ def format_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Text line of every rate report over all messages."""
-    return render.format_throughput(counters.throughput(_messages(spark, folder)))
+    return render.format_throughput(counters.throughput(_message_keys(spark, folder)))
 
 
 def write_messages_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,13 +356,13 @@ def valuation_job_last_tick(spark: SparkSession, folder: str) -> DataFrame:
 
 def throughput(spark: SparkSession, folder: str, block: int = counters.DEFAULT_BLOCK) -> DataFrame:
     """Rate reports per full block over all messages."""
-    return counters.throughput(_messages(spark, folder), block)
+    return counters.throughput(_message_keys(spark, folder), block)
 
 
 def throughput_by_key(spark: SparkSession, folder: str,
                       block: int = counters.DEFAULT_BLOCK) -> DataFrame:
     """Rate reports per subject."""
-    return counters.throughput_by_key(_messages(spark, folder), "subject", block)
+    return counters.throughput_by_key(_message_keys(spark, folder), "subject", block)
 
 
 def delivery_throughput(spark: SparkSession, folder: str,
@@ -366,7 +383,8 @@ def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_consumer_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rate reports over quote-subject messages, with text."""
-    return jobs.quote_consumer_report(_log(spark, folder))
+    keys = _message_keys(spark, folder, matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION))
+    return render.with_rate_text(counters.throughput(keys))
 
 
 def value_update_consumer_report(spark: SparkSession, folder: str) -> DataFrame:
