@@ -61,8 +61,8 @@ def latest_quotes(ticks: DataFrame) -> DataFrame:
 def latest_tick(ticks: DataFrame) -> DataFrame:
     """The single most recent tick over all symbols: greatest (window_end, seq).
 
-    One row, or none when there are no ticks. This is the one quote slot the
-    original valuation job remembers.
+    One row, or none when there are no ticks. This is the quote slot that
+    valuation in ``last_tick`` scope remembers.
     """
     last = latest_by(ticks, [], ["window_end", "seq"], ["symbol", "price"])
     return (last.where(F.col("window_end").isNotNull())

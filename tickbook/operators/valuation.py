@@ -122,7 +122,8 @@ def market_values(ticks: DataFrame, positions: DataFrame, quote_scope: str = "pe
 
     ``quote_scope`` is ``per_symbol`` (an arriving position uses its own
     symbol's latest tick) or ``last_tick`` (only the single latest tick over
-    all symbols is remembered, as in the original job). Duplicates are kept.
+    all symbols is remembered, so a position is valued on arrival only when
+    that tick is for its symbol). Duplicates are kept.
     """
     on_quote = revalue_on_quote(ticks, positions, bin_seconds, bucket_seconds)
     if quote_scope == "per_symbol":

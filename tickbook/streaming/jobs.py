@@ -239,13 +239,28 @@ def window_release(width_seconds: float):
 
 def consumer_report_processor(state_dir: str, subject_pattern: str,
                               block: int = counters.DEFAULT_BLOCK,
-                              delay_seconds: float = DEFAULT_DELAY_SECONDS) -> OrderedSlices:
-    """Rate reports with text over messages whose subject matches ``subject_pattern``."""
-    def counted(released):
-        return steps.decoded(released.where(matches(F.col("subject"), subject_pattern))) \
-            .select("ts", "seq")
-    return OrderedSlices(state_dir, delay_seconds,
-                         steps.counter_step(counted, [], block, "reports", with_text=True))
+                              delay_seconds: float = DEFAULT_DELAY_SECONDS,
+                              log_consumed: bool = False) -> OrderedSlices:
+    """Rate reports with text over messages whose subject matches ``subject_pattern``.
+
+    With ``log_consumed`` every consumed message is also appended, decoded,
+    to the ``consumed`` output.
+    """
+    def consumed(released):
+        return steps.decoded(released.where(matches(F.col("subject"), subject_pattern)))
+
+    step = steps.counter_step(lambda r: consumed(r).select("ts", "seq"), [], block, "reports",
+                              with_text=True)
+    if log_consumed:
+        step = steps.logged(step, consumed, "consumed")
+    return OrderedSlices(state_dir, delay_seconds, step)
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    return sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
+               for progress in query.recentProgress
+               for op in progress["stateOperators"])
 
 
 def throughput_by_key_processor(state_dir: str, block: int = counters.DEFAULT_BLOCK,

@@ -70,6 +70,15 @@ def counter_step(counted: Callable[[DataFrame], DataFrame], keys: Sequence[str],
     return step
 
 
+def logged(step, rows: Callable[[DataFrame], DataFrame], name: str):
+    """``step``, with ``rows(released)`` also appended to the output ``name``."""
+    def run(spark, released, op, slice_id, state_dir):
+        append_output(rows(released), state_dir, name, slice_id)
+        return step(spark, released, op, slice_id, state_dir)
+
+    return run
+
+
 def delivery_errors_step(name: str = "errors"):
     """Step appending failed publishes with each writer's running error total."""
     def step(spark, released, op, slice_id, state_dir):
