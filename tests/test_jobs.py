@@ -28,6 +28,17 @@ def _cut(log, fraction):
     return int(row["c"])
 
 
+def test_landing_after_cursor_reads_each_message_once(spark, log, scratch_dir):
+    state = os.path.join(scratch_dir, "land")
+    incremental.land_new_messages(spark, log.where(F.col("seq") <= _cut(log, 0.4)), state)
+    incremental.land_new_messages(spark, log.where(F.col("seq") <= _cut(log, 0.8)), state)
+    landed = incremental.land_new_messages(spark, log, state)
+    again = incremental.land_new_messages(spark, log, state)
+    expected = read_messages(log)
+    assert_same(spark_rows(landed, expected.columns), spark_rows(expected))
+    assert again.count() == expected.count()
+
+
 def test_book_merge_equals_book_whatever_the_cursor(spark, log, scratch_dir):
     cut = _cut(log, 0.6)
     state = os.path.join(scratch_dir, "book")
