@@ -7,7 +7,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import message_log, outcomes
 from tests.conftest import data_root
