@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import message_log, outcomes
 from tests.compare import assert_same, spark_rows
-from tickbook.operators import book, conflate, counters, parse, valuation
+from tickbook.operators import book, conflate, counters, parse, routing, valuation
 from tickbook.sources.messages import read_messages
 from tickbook.sources.sinks import read_state
 from tickbook.streaming import jobs as sj
@@ -169,3 +169,56 @@ def test_delivery_streams(spark, scratch_dir):
     exp_err = counters.delivery_errors(batch)
     assert_same(spark_rows(sj.slice_output(spark, errors, "errors"), exp_err.columns),
                 spark_rows(exp_err))
+
+
+def test_routing_and_quarantine_streams(spark, scratch_dir):
+    routed_out = os.path.join(scratch_dir, "routed")
+    quote_rej = os.path.join(scratch_dir, "qrej")
+    pos_rej = os.path.join(scratch_dir, "prej")
+    logs = os.path.join(scratch_dir, "logs")
+    limits = {"QUOTES": 4, "POSITIONS": 3, "MVSTR": 1}
+
+    def run(source):
+        sj.route_messages(sj.message_stream(spark, source, 1), routed_out,
+                          os.path.join(scratch_dir, "c1"))
+        sj.quote_rejects(sj.message_stream(spark, source, 1), quote_rej,
+                         os.path.join(scratch_dir, "c2"))
+        sj.position_rejects(sj.message_stream(spark, source, 1), pos_rej,
+                            os.path.join(scratch_dir, "c3"))
+        sj.log_retention(sj.message_stream(spark, source, 1), logs,
+                         os.path.join(scratch_dir, "c4"), limits)
+
+    _two_runs(spark, scratch_dir, run)
+    everything = _all_rows(spark, FILES, drop_late=False)
+    msgs = read_messages(everything)
+    expected = routing.route_messages(msgs)
+    got = spark.read.parquet(routed_out).select(*expected.columns)
+    assert_same(spark_rows(got), spark_rows(expected))
+    exp_q = parse.quote_rejects(everything)
+    assert_same(spark_rows(spark.read.parquet(quote_rej), exp_q.columns), spark_rows(exp_q))
+    exp_p = parse.position_rejects(everything)
+    assert_same(spark_rows(spark.read.parquet(pos_rej), exp_p.columns), spark_rows(exp_p))
+    kept = spark.read.parquet(read_state(spark, logs)["logs"]).select(*expected.columns)
+    exp_kept = routing.retain_latest(expected, limits)
+    assert_same(spark_rows(kept), spark_rows(exp_kept))
+
+
+def test_line_ingestion_streams(spark, scratch_dir):
+    from tests.builders import lines
+    from tickbook.sources import lines as line_sources
+
+    rows = [(i, i * 0.5, text) for i, text in enumerate(
+        ["AB,1", "", "x,y,z", " ab , 2.5F", "AB", "ann,AB,3", ",,", "C.D,4"], start=1)]
+    source = os.path.join(scratch_dir, "source")
+    out_q = os.path.join(scratch_dir, "q")
+    out_p = os.path.join(scratch_dir, "p")
+    for k in (0, 4):
+        lines(spark, rows[k:k + 4]).coalesce(1).write.mode("append").parquet(source)
+        sj.ingest_quote_lines(sj.lines_stream(spark, source, 1), out_q, os.path.join(scratch_dir, "cq"))
+        sj.ingest_position_lines(sj.lines_stream(spark, source, 1), out_p,
+                                 os.path.join(scratch_dir, "cp"))
+    batch = lines(spark, rows)
+    exp_q = line_sources.ingest_quote_lines(batch)
+    exp_p = line_sources.ingest_position_lines(batch)
+    assert_same(spark_rows(spark.read.parquet(out_q), exp_q.columns), spark_rows(exp_q))
+    assert_same(spark_rows(spark.read.parquet(out_p), exp_p.columns), spark_rows(exp_p))
