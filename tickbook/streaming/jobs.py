@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbook.functions.subjects import matches
 from tickbook.functions.text import quote_text
 from tickbook.operators import book as book_ops
-from tickbook.operators import conflate, counters, parse, routing
+from tickbook.operators import conflate, counters, parse, render, routing
 from tickbook.sources import lines as line_sources
 from tickbook.sources.messages import decode_utf8, valid_utf8
 from tickbook.sources.sinks import read_state, write_state, write_table
@@ -146,21 +146,26 @@ def ingest_position_lines(stream: DataFrame, output: str, checkpoint: str,
 
 # --- windowed aggregation ------------------------------------------------------------
 
-def conflation(stream: DataFrame, output: str, checkpoint: str,
+def conflation(stream: DataFrame, output: str | None, checkpoint: str,
                delay_seconds: float = DEFAULT_DELAY_SECONDS, width_seconds: float = 10,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, sink_format: str = "parquet") -> StreamingQuery:
     """The conflation job, continuously: ticks every ``width_seconds`` with text.
 
     The watermark is set on the whole bus, before quotes are picked out, so
-    any message advances event time. Each window is appended once it closes.
+    any message advances event time. Each window is appended once it closes,
+    to Parquet files in ``output`` or, with ``sink_format="console"``, printed.
     """
     timed = stream.withWatermark("ts", f"{int(delay_seconds * 1_000_000)} microseconds")
     msgs = timed.select("seq", "ts", after_watermark(F.col("subject")).alias("subject"),
                         after_watermark(decode_utf8(F.col("payload"))).alias("payload"))
     ticks = conflate.conflate_quotes(parse.parse_quotes(msgs), width_seconds)
     out = ticks.withColumn("text", quote_text(F.col("symbol"), F.col("price")))
-    return _start(out.writeStream.format("parquet").option("path", output)
-                  .outputMode("append"), checkpoint, available_now)
+    writer = out.writeStream.format(sink_format).outputMode("append")
+    if sink_format == "console":
+        writer = writer.option("truncate", "false")
+    else:
+        writer = writer.option("path", output)
+    return _start(writer, checkpoint, available_now)
 
 
 # --- versioned tables merged per micro-batch -----------------------------------------
@@ -292,11 +297,17 @@ def delivery_errors_processor(state_dir: str,
 
 def valuation_processor(state_dir: str, quote_scope: str = "per_symbol",
                         delay_seconds: float = DEFAULT_DELAY_SECONDS,
-                        width_seconds: float = 1.0) -> OrderedSlices:
-    """The valuation job over released slices: quotes by closed window, positions by time."""
-    return OrderedSlices(state_dir, delay_seconds,
-                         steps.valuation_step(quote_scope, width_seconds),
-                         window_release(width_seconds))
+                        width_seconds: float = 1.0, print_positions: bool = False) -> OrderedSlices:
+    """The valuation job over released slices: quotes by closed window, positions by time.
+
+    With ``print_positions`` the printed form of every parsed position is
+    also appended to the ``positions`` output.
+    """
+    step = steps.valuation_step(quote_scope, width_seconds)
+    if print_positions:
+        step = steps.logged(step, lambda released: render.format_positions(
+            parse.parse_positions(steps.decoded(released))), "positions")
+    return OrderedSlices(state_dir, delay_seconds, step, window_release(width_seconds))
 
 
 def holdings_processor(state_dir: str, delay_seconds: float = DEFAULT_DELAY_SECONDS,
