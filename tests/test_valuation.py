@@ -123,3 +123,20 @@ def test_matches_duckdb(landed, name, build, sql):
     folder, q, p, t = landed
     df = build(q, p, t)
     assert_same(spark_rows(df), duckdb_rows(sql, folder, df.columns))
+
+
+def test_copies_do_not_change_ticks_or_book(spark):
+    import os
+
+    from tests.conftest import data_root
+    from tickbook.sources.messages import decoded_copies
+    log = read_message_log(spark, os.path.join(data_root(), "odd", "message_log.parquet"))
+    assert log.count() > log.select("seq").distinct().count()
+    with_copies = decoded_copies(log)
+    once = read_messages(log)
+    a = conflate.conflate_quotes(parse.parse_quotes(with_copies))
+    b = conflate.conflate_quotes(parse.parse_quotes(once))
+    assert_same(spark_rows(a), spark_rows(b))
+    c = book.position_book(parse.parse_positions(with_copies))
+    d = book.position_book(parse.parse_positions(once))
+    assert_same(spark_rows(c), spark_rows(d))

@@ -15,7 +15,7 @@ from tickbook.functions.text import (delivery_error_text, delivery_rate_text,
                                      market_value_text, quote_text)
 from tickbook.operators import conflate, counters, parse, render, routing, valuation
 from tickbook.sources import lines as line_sources
-from tickbook.sources.messages import read_messages
+from tickbook.sources.messages import decoded_copies, read_messages
 from tickbook.session import work_folder
 from tickbook.sources.sinks import write_messages, write_table
 
@@ -33,7 +33,7 @@ def conflation_job(log: DataFrame, output: str | None = None,
     Rows: symbol, window_start, window_end, price, seq, text. With ``output``
     the rendered ticks are written there.
     """
-    quotes = parse.parse_quotes(read_messages(
+    quotes = parse.parse_quotes(decoded_copies(
         log, where=matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION)))
     ticks = conflate.conflate_quotes(quotes, width_seconds)
     result = ticks.select(*TICK_COLUMNS, quote_text(F.col("symbol"), F.col("price")).alias("text"))
@@ -41,12 +41,13 @@ def conflation_job(log: DataFrame, output: str | None = None,
 
 
 def _quotes_and_positions(log: DataFrame):
-    """Quotes and positions, each from its own subject-filtered read of the log.
+    """Quotes (copies kept, for conflation) and de-duplicated positions.
 
-    The subject filters reach the Parquet scan, so each de-duplication
-    shuffles only its own messages.
+    Each comes from its own subject-filtered read of the log; the filters
+    reach the Parquet scan. Quotes feed only the conflation, which copies do
+    not change, so they skip the de-duplication shuffle.
     """
-    quotes = parse.parse_quotes(read_messages(
+    quotes = parse.parse_quotes(decoded_copies(
         log, where=matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION)))
     positions = parse.parse_positions(read_messages(
         log, where=F.col("subject") == F.lit(parse.POSITIONS_SUBJECT)))

@@ -18,7 +18,7 @@ from tickbook.operators import book, conflate, counters, parse, quality, render,
 from tickbook.plans import incremental, jobs
 from tickbook.session import work_folder
 from tickbook.sources import lines as line_sources
-from tickbook.sources.messages import read_messages
+from tickbook.sources.messages import decoded_copies, read_messages
 from tickbook.sources.sinks import write_messages
 from tickbook.sources.tables import (read_lines, read_message_log, read_publish_outcomes,
                                      table_path)
@@ -43,7 +43,16 @@ def _positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ticks(spark: SparkSession, folder: str, width_seconds: float = 1.0) -> DataFrame:
-    return conflate.conflate_quotes(_quotes(spark, folder), width_seconds)
+    # Conflation keeps the latest quote, which copies do not change.
+    quotes = parse.parse_quotes(decoded_copies(
+        _log(spark, folder), matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION)))
+    return conflate.conflate_quotes(quotes, width_seconds)
+
+
+def _book_positions(spark: SparkSession, folder: str) -> DataFrame:
+    # The book keeps the latest position per pair, which copies do not change.
+    return parse.parse_positions(decoded_copies(
+        _log(spark, folder), F.col("subject") == F.lit(parse.POSITIONS_SUBJECT)))
 
 
 def _valuation_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -224,12 +233,12 @@ def latest_tick(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_book(spark: SparkSession, folder: str) -> DataFrame:
     """Current holdings: latest amount per owner and symbol."""
-    return book.position_book(_positions(spark, folder))
+    return book.position_book(_book_positions(spark, folder))
 
 
 def position_book_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Holdings as they stood at ``as_of`` (default: midway through the log)."""
-    positions = _positions(spark, folder)
+    positions = _book_positions(spark, folder)
     return book.position_book_as_of(positions, as_of if as_of is not None else _midpoint(positions))
 
 

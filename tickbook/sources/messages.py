@@ -54,6 +54,35 @@ def read_messages(log: DataFrame, after_seq: int | None = None,
     return raw.select("seq", "ts", "subject", decode_utf8(F.col("payload")).alias("payload"))
 
 
+def decoded_copies(log: DataFrame, where: Column | None = None) -> DataFrame:
+    """Decoded messages with redelivered copies kept (no shuffle).
+
+    For reductions that keep the latest row by ``(ts, seq)`` (ticks, the
+    book), a copy changes nothing: it equals its original in every column.
+    Skipping de-duplication there lets the reduction combine rows map-side,
+    so the log's largest part, the quotes, is never shuffled row by row.
+    """
+    if where is not None:
+        log = log.where(where)
+    return spread(log).select("seq", "ts", "subject",
+                              decode_utf8(F.col("payload")).alias("payload"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, spread round-robin when its scan yields fewer tasks than cores.
+
+    A few large unsplittable input files (one row group each) would otherwise
+    leave the parsing of every row to a handful of tasks. Large inputs scan
+    into many partitions and pass through untouched, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decoded_with_validity(log: DataFrame, where: Column | None = None) -> DataFrame:
     """Decoded messages plus ``utf8_ok``, whether the stored bytes were valid."""
     raw = distinct_messages(log, where)
