@@ -336,8 +336,7 @@ def write_messages_query(spark: SparkSession, folder: str) -> DataFrame:
 
     msgs = write_messages(format_market_values(spark, folder))
     out = work_folder(spark, "value-messages", unique=True)
-    append_batch(msgs, out, "0")
-    return spark.read.parquet(out).drop("batch")
+    return spark.read.parquet(append_batch(msgs, out, "0"))
 
 
 # --- jobs ---------------------------------------------------------------------------

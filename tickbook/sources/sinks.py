@@ -1,13 +1,16 @@
 """Writers for message folders, partitioned logs and small job state.
 
-Batch appends are idempotent: each append writes one partition named by a
-caller-chosen batch id with dynamic partition overwrite, so repeating a run
-after a failure replaces its own partition instead of adding duplicates.
+Nothing here overwrites or deletes: every table version and every appended
+batch goes to a new folder whose name carries a fresh attempt id, and a job
+records the folders it committed in its state file. A run repeated after a
+failure writes a new attempt; the abandoned one is never read, so outputs are
+exactly once without removing any file.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +31,30 @@ def write_messages(formatted: DataFrame, subject: str = VALUE_UPDATES_SUBJECT) -
     )
 
 
-def append_batch(df: DataFrame, folder: str, batch_id: str | int) -> None:
-    """Append ``df`` to ``folder`` as partition ``batch=<batch_id>``, idempotently.
+def attempt_path(folder: str, name: str) -> str:
+    """A new folder ``<folder>/<name>-<attempt id>`` for one write attempt."""
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
-    Only that partition's folder is (re)written; an empty batch still leaves
-    a file carrying the schema, so the folder can always be read.
+
+def append_batch(df: DataFrame, folder: str, batch_id: str | int) -> str:
+    """Write one batch of ``df`` into a new attempt folder under ``folder``.
+
+    Returns the folder, for the caller to record once the batch is committed.
+    An empty batch still leaves a file carrying the schema.
     """
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
+    path = attempt_path(folder, f"batch={batch_id}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The union of committed batch folders."""
+    return spark.read.parquet(*paths)
 
 
 def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``folder`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new table in ``folder`` (which must not exist) and read it back."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)

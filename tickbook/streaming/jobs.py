@@ -31,7 +31,7 @@ from tickbook.operators import book as book_ops
 from tickbook.operators import conflate, counters, parse, render, routing
 from tickbook.sources import lines as line_sources
 from tickbook.sources.messages import decode_utf8, valid_utf8
-from tickbook.sources.sinks import read_state, write_state, write_table
+from tickbook.sources.sinks import attempt_path, read_state, write_state, write_table
 from tickbook.sources.tables import LINES_SCHEMA, MESSAGE_LOG_SCHEMA, PUBLISH_OUTCOMES_SCHEMA
 from tickbook.streaming import steps
 from tickbook.streaming.ordered import OrderedSlices
@@ -189,7 +189,7 @@ def position_book(stream: DataFrame, state_dir: str, checkpoint: str,
             merged = book_ops.merge_into_book(spark.read.parquet(state["book"]), incoming)
         else:
             merged = incoming
-        path = f"{state_dir}/book/b{batch_id}"
+        path = attempt_path(f"{state_dir}/book", f"b{batch_id}")
         write_table(merged, path)
         write_state(spark, state_dir, {"version": state["version"] + 1, "batch_id": batch_id,
                                        "book": path})
@@ -214,7 +214,7 @@ def log_retention(stream: DataFrame, state_dir: str, checkpoint: str,
         if state["logs"]:
             routed = spark.read.parquet(state["logs"]).select(*routed.columns).unionByName(routed)
         kept = routing.retain_latest(routed.dropDuplicates(["seq"]), limits)
-        path = f"{state_dir}/logs/b{batch_id}"
+        path = attempt_path(f"{state_dir}/logs", f"b{batch_id}")
         write_table(kept, path, ["stream"])
         write_state(spark, state_dir, {"version": state["version"] + 1, "batch_id": batch_id,
                                        "logs": path})
@@ -318,5 +318,10 @@ def holdings_processor(state_dir: str, delay_seconds: float = DEFAULT_DELAY_SECO
 
 
 def slice_output(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """Everything a processor appended under ``name``."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/out/{name}").drop("batch")
+    """Everything a processor appended under ``name`` in committed slices."""
+    from tickbook.sources.sinks import read_parts
+    state = read_state(spark, state_dir) or {}
+    parts = state.get("outputs", {}).get(name)
+    if not parts:
+        raise ValueError(f"no committed output {name!r} in {state_dir}")
+    return read_parts(spark, parts)

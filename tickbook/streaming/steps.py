@@ -17,8 +17,8 @@ from tickbook.functions.text import market_value_text
 from tickbook.operators import book as book_ops
 from tickbook.operators import conflate, counters, parse, render, valuation
 from tickbook.sources.messages import decode_utf8
-from tickbook.sources.sinks import write_messages, write_table
-from tickbook.streaming.ordered import append_output
+from tickbook.sources.sinks import attempt_path, write_messages, write_table
+from tickbook.streaming.ordered import OUTPUTS, append_output
 
 BOOK_SCHEMA = "owner string, symbol string, amount double, ts timestamp, seq long"
 TICKS_SCHEMA = ("symbol string, window_start timestamp, window_end timestamp, "
@@ -62,10 +62,12 @@ def counter_step(counted: Callable[[DataFrame], DataFrame], keys: Sequence[str],
         out = reports.drop("end_ts")
         if with_text:
             out = render.with_rate_text(out)
-        append_output(out, state_dir, name, slice_id)
-        path = f"{state_dir}/carry/s{slice_id}"
+        new_op = {}
+        append_output(out, state_dir, name, slice_id, new_op)
+        path = attempt_path(f"{state_dir}/carry", f"s{slice_id}")
         write_table(new_carry, path)
-        return {"carry": path}
+        new_op["carry"] = path
+        return new_op
 
     return step
 
@@ -73,8 +75,11 @@ def counter_step(counted: Callable[[DataFrame], DataFrame], keys: Sequence[str],
 def logged(step, rows: Callable[[DataFrame], DataFrame], name: str):
     """``step``, with ``rows(released)`` also appended to the output ``name``."""
     def run(spark, released, op, slice_id, state_dir):
-        append_output(rows(released), state_dir, name, slice_id)
-        return step(spark, released, op, slice_id, state_dir)
+        logged_out = {}
+        append_output(rows(released), state_dir, name, slice_id, logged_out)
+        new_op = step(spark, released, op, slice_id, state_dir)
+        new_op.setdefault(OUTPUTS, {}).update(logged_out[OUTPUTS])
+        return new_op
 
     return run
 
@@ -89,14 +94,16 @@ def delivery_errors_step(name: str = "errors"):
                .select("writer", "seq", "ts", "error",
                        (F.col("total_errors") + F.coalesce(F.col("total"), F.lit(0)))
                        .alias("total_errors")))
-        append_output(out, state_dir, name, slice_id)
+        new_op = {}
+        append_output(out, state_dir, name, slice_id, new_op)
         slice_counts = errors.groupBy("writer").agg(F.count(F.lit(1)).alias("_n"))
         merged = (carry.join(slice_counts, "writer", "full")
                   .select("writer", (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0)))
                           .alias("total")))
-        path = f"{state_dir}/carry/s{slice_id}"
+        path = attempt_path(f"{state_dir}/carry", f"s{slice_id}")
         write_table(merged, path)
-        return {"carry": path}
+        new_op["carry"] = path
+        return new_op
 
     return step
 
@@ -142,18 +149,20 @@ def valuation_step(quote_scope: str = "per_symbol", width_seconds: float = 1.0,
             fresh = fresh & ((F.col("trigger") != "position") | (F.unix_micros("ts") > pos_bound))
         out = feed.where(fresh).withColumn("text", market_value_text(
             F.col("owner"), F.col("symbol"), F.col("amount"), F.col("value")))
-        values_path = append_output(out, state_dir, name, slice_id)
-        append_output(write_messages(spark.read.parquet(values_path)
-                                     .where(F.col("batch") == str(slice_id)).drop("batch")),
-                      state_dir, "value_log", slice_id)
-        write_table(book_ops.merge_into_book(book, positions), f"{state_dir}/book/s{slice_id}")
+        state = {}
+        values_path = append_output(out, state_dir, name, slice_id, state)
+        append_output(write_messages(spark.read.parquet(values_path)),
+                      state_dir, "value_log", slice_id, state)
+        book_path = attempt_path(f"{state_dir}/book", f"s{slice_id}")
+        ticks_path = attempt_path(f"{state_dir}/ticks", f"s{slice_id}")
+        write_table(book_ops.merge_into_book(book, positions), book_path)
         new_last = conflate.latest_quotes(all_ticks).join(
             all_ticks.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
         write_table(new_last.select("symbol", "window_start", "window_end", "price", "seq"),
-                    f"{state_dir}/ticks/s{slice_id}")
-        state = {"book": f"{state_dir}/book/s{slice_id}", "ticks": f"{state_dir}/ticks/s{slice_id}",
-                 "tick_bound_us": _bound(ticks, "window_end", tick_bound),
-                 "pos_bound_us": _bound(positions, "ts", pos_bound)}
+                    ticks_path)
+        state.update({"book": book_path, "ticks": ticks_path,
+                      "tick_bound_us": _bound(ticks, "window_end", tick_bound),
+                      "pos_bound_us": _bound(positions, "ts", pos_bound)})
         positions.unpersist()
         ticks.unpersist()
         return state
@@ -170,21 +179,21 @@ def holdings_step(width_seconds: float = 1.0, name: str = "holdings"):
         ticks = conflate.conflate_quotes(quotes, width_seconds)
         book = _table(spark, op.get("book"), BOOK_SCHEMA)
         last = _table(spark, op.get("ticks"), TICKS_SCHEMA)
-        new_book = write_table(book_ops.merge_into_book(book, positions),
-                               f"{state_dir}/book/s{slice_id}")
+        book_path = attempt_path(f"{state_dir}/book", f"s{slice_id}")
+        ticks_path = attempt_path(f"{state_dir}/ticks", f"s{slice_id}")
+        new_book = write_table(book_ops.merge_into_book(book, positions), book_path)
         all_ticks = last.unionByName(ticks)
         new_last = write_table(
             conflate.latest_quotes(all_ticks).join(
                 all_ticks.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
             .select("symbol", "window_start", "window_end", "price", "seq"),
-            f"{state_dir}/ticks/s{slice_id}")
+            ticks_path)
         prices = new_last.select("symbol", "price", F.col("window_end").alias("price_ts"))
         holdings = new_book.join(prices, "symbol").select(
             "owner", "symbol", "amount", "price", "price_ts",
             (F.col("amount") * F.col("price")).alias("value"))
-        path = f"{state_dir}/out/{name}/s{slice_id}"
+        path = attempt_path(f"{state_dir}/out/{name}", f"s{slice_id}")
         write_table(holdings, path)
-        return {"book": f"{state_dir}/book/s{slice_id}",
-                "ticks": f"{state_dir}/ticks/s{slice_id}", "holdings": path}
+        return {"book": book_path, "ticks": ticks_path, "holdings": path}
 
     return step
