@@ -156,3 +156,59 @@ last AS (SELECT symbol, max(window_end) AS price_ts, arg_max(price, window_end)
          FROM ticks GROUP BY symbol)
 SELECT b.owner, b.symbol, b.amount, l.price, l.price_ts, b.amount * l.price AS value
 FROM book b JOIN last l ON b.symbol = l.symbol"""
+
+DEDUPE_MESSAGES_SQL = """SELECT seq, ts, subject, count(*) AS copies
+FROM message_log GROUP BY seq, ts, subject HAVING count(*) > 1"""
+
+DELIVERY_ERRORS_SQL = """SELECT writer, seq, ts, error,
+       count(*) OVER (PARTITION BY writer ORDER BY ts, seq
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_errors
+FROM publish_outcomes WHERE NOT acked AND error IS NOT NULL"""
+
+
+def throughput_sql(block: int = 10_000) -> str:
+    """Block rate reports over all messages, in (ts, seq) order."""
+    return f"""WITH m AS (SELECT seq, ts FROM message_log GROUP BY seq, ts, subject),
+n AS (SELECT seq, ts, row_number() OVER (ORDER BY ts, seq) AS i FROM m),
+ends AS (SELECT i // {block} - 1 AS block, seq AS last_seq, epoch_us(ts) // 1000 AS end_ms
+         FROM n WHERE i % {block} = 0),
+starts AS (SELECT 0 AS block, min(epoch_us(ts) // 1000) AS start_ms FROM n
+           UNION ALL SELECT block + 1, end_ms FROM ends)
+SELECT e.block, {block} AS n, e.end_ms - s.start_ms AS elapsed_ms,
+       CASE WHEN e.end_ms = s.start_ms THEN 'inf'::DOUBLE
+            ELSE 1000.0 * {block} / (e.end_ms - s.start_ms) END AS per_second,
+       e.last_seq
+FROM ends e JOIN starts s ON s.block = e.block"""
+
+
+THROUGHPUT_SQL = throughput_sql()
+
+LATE_MESSAGES_SQL = """WITH m AS (SELECT seq, ts, subject FROM message_log GROUP BY seq, ts, subject),
+p AS (SELECT seq, ts, subject,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS max_prior_ts
+      FROM m)
+SELECT seq, ts, subject, max_prior_ts,
+       (epoch_us(max_prior_ts) - epoch_us(ts)) // 1000 AS lateness_ms
+FROM p WHERE ts < max_prior_ts - INTERVAL 60 SECOND"""
+
+QUOTE_LINE_FIELDS = r"string_split(regexp_replace(line, ',+\z', ''), ',')"
+
+INGESTED_QUOTE_LINES_SQL = f"""SELECT seq, ts, 'quotes.' || {QUOTE_LINE_FIELDS}[1] AS subject,
+       CASE WHEN len({QUOTE_LINE_FIELDS}) >= 2 THEN {QUOTE_LINE_FIELDS}[2] END AS payload
+FROM quote_lines"""
+
+INGESTED_POSITION_LINES_SQL = """SELECT seq, ts, 'positions' AS subject, line AS payload
+FROM position_lines"""
+
+_QUOTE_LINE_PARTS = r"string_split(regexp_replace(subject, '\.+\z', ''), '.')"
+
+QUOTE_LINE_REJECTS_SQL = f"""WITH i AS ({INGESTED_QUOTE_LINES_SQL}),
+r AS (SELECT seq,
+             CASE WHEN payload IS NULL THEN 'price_missing'
+                  WHEN NOT regexp_full_match(subject, '(?s)quotes\\..+')
+                       OR len({_QUOTE_LINE_PARTS}) <> 2 THEN 'subject'
+                  WHEN NOT {is_number_sql('payload')} THEN 'number' END AS reason
+      FROM i)
+SELECT l.seq, l.ts, l.line, r.reason FROM quote_lines l JOIN r USING (seq)
+WHERE r.reason IS NOT NULL"""
