@@ -212,3 +212,61 @@ r AS (SELECT seq,
       FROM i)
 SELECT l.seq, l.ts, l.line, r.reason FROM quote_lines l JOIN r USING (seq)
 WHERE r.reason IS NOT NULL"""
+
+
+def throughput_by_key_sql(block: int = 10_000) -> str:
+    """Block rate reports per subject."""
+    return f"""WITH m AS (SELECT seq, ts, subject FROM message_log GROUP BY seq, ts, subject),
+n AS (SELECT subject, seq, ts, row_number() OVER (PARTITION BY subject ORDER BY ts, seq) AS i
+      FROM m),
+ends AS (SELECT subject, i // {block} - 1 AS block, seq AS last_seq, epoch_us(ts) // 1000 AS end_ms
+         FROM n WHERE i % {block} = 0),
+starts AS (SELECT subject, 0 AS block, min(epoch_us(ts) // 1000) AS start_ms FROM n GROUP BY subject
+           UNION ALL SELECT subject, block + 1, end_ms FROM ends)
+SELECT e.subject, e.block, {block} AS n, e.end_ms - s.start_ms AS elapsed_ms,
+       CASE WHEN e.end_ms = s.start_ms THEN 'inf'::DOUBLE
+            ELSE 1000.0 * {block} / (e.end_ms - s.start_ms) END AS per_second,
+       e.last_seq
+FROM ends e JOIN starts s ON s.subject = e.subject AND s.block = e.block"""
+
+
+def delivery_throughput_sql(block: int = 10_000) -> str:
+    """Per writer, rate of acknowledged publishes; the clock starts at any completion."""
+    return f"""WITH n AS (SELECT writer, seq, ts,
+                  row_number() OVER (PARTITION BY writer ORDER BY ts, seq) AS i
+           FROM publish_outcomes WHERE acked),
+ends AS (SELECT writer, i // {block} - 1 AS block, seq AS last_seq, epoch_us(ts) // 1000 AS end_ms
+         FROM n WHERE i % {block} = 0),
+starts AS (SELECT writer, 0 AS block, min(epoch_us(ts) // 1000) AS start_ms
+           FROM publish_outcomes GROUP BY writer
+           UNION ALL SELECT writer, block + 1, end_ms FROM ends)
+SELECT e.writer, e.block, {block} AS n, e.end_ms - s.start_ms AS elapsed_ms,
+       CASE WHEN e.end_ms = s.start_ms THEN 'inf'::DOUBLE
+            ELSE 1000.0 * {block} / (e.end_ms - s.start_ms) END AS per_second,
+       e.last_seq
+FROM ends e JOIN starts s ON s.writer = e.writer AND s.block = e.block"""
+
+
+THROUGHPUT_BY_KEY_SQL = throughput_by_key_sql()
+DELIVERY_THROUGHPUT_SQL = delivery_throughput_sql()
+
+VALID_QUOTES_SQL = f"""WITH {MESSAGES_CTE}
+SELECT seq, ts, subject, payload FROM messages
+WHERE regexp_full_match(subject, '(?s)quotes\\..+')
+  AND len({QUOTE_PARTS}) = 2 AND {is_number_sql('payload')}"""
+
+VALID_POSITIONS_SQL = f"""WITH {MESSAGES_CTE}
+SELECT seq, ts, subject, payload FROM messages
+WHERE subject = 'positions' AND payload IS NOT NULL
+  AND len({POSITION_FIELDS}) = 3 AND {is_number_sql(POSITION_FIELDS + '[3]')}"""
+
+_VU = r"(?s)MarketValue\{owner='(.*?)', symbol='(.*?)', amount='(.*?)', value=(.*)\}".replace(
+    "'", "''")
+
+PARSED_VALUE_UPDATES_SQL = f"""WITH {MESSAGES_CTE},
+v AS (SELECT seq, ts, regexp_extract(payload, '{_VU}', 1) AS owner,
+             regexp_extract(payload, '{_VU}', 2) AS symbol,
+             regexp_extract(payload, '{_VU}', 3) AS a, regexp_extract(payload, '{_VU}', 4) AS v
+      FROM messages WHERE subject = 'mvupdates' AND regexp_full_match(payload, '{_VU}'))
+SELECT seq, ts, owner, symbol, {number_sql('a')} AS amount, {number_sql('v')} AS value
+FROM v WHERE {is_number_sql('a')} AND {is_number_sql('v')}"""
