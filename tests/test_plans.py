@@ -39,7 +39,6 @@ def test_no_python_and_no_all_pairs(spark, folder, name):
 @pytest.mark.parametrize("name,pushed", [
     ("parse_quotes", "StringStartsWith(subject,quotes.)"),
     ("parse_positions", "EqualTo(subject,positions)"),
-    ("quote_rejects", "StringStartsWith(subject,quotes.)"),
     ("parse_value_updates", "EqualTo(subject,mvupdates)"),
     ("delivery_throughput", "EqualTo(acked,true)"),
 ])
@@ -48,6 +47,14 @@ def test_subject_filters_reach_the_scan(spark, folder, name, pushed):
     assert pushed in plan, plan
 
 
+def test_reject_filters_reach_the_scan(spark, folder):
+    from tickbook.operators import parse
+    from tickbook.sources.tables import read_message_log
+    log = read_message_log(spark, os.path.join(folder, "message_log.parquet"))
+    assert "StringStartsWith(subject,quotes.)" in _plan(parse.quote_rejects(log))
+    assert "EqualTo(subject,positions)" in _plan(parse.position_rejects(log))
+
+
 @pytest.mark.parametrize("name", ["conflate_quotes", "position_book", "revalue_on_quote",
                                   "value_on_position", "market_values"])
 def test_keyed_work_is_never_gathered_into_one_partition(spark, folder, name):

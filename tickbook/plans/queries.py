@@ -114,8 +114,11 @@ def filter_subject(spark: SparkSession, folder: str, pattern: str = "quotes.>")
 
 
 def route_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages with the log that stores them; other subjects dropped."""
-    return routing.route_messages(_messages(spark, folder))
+    """Messages with the log that stores them, written one partition per log."""
+    from tickbook.sources.sinks import write_table
+    routed = routing.route_messages(_messages(spark, folder))
+    return write_table(routed, work_folder(spark, "routed", unique=True), ["stream"]).select(
+        "seq", "ts", "subject", "payload", "stream")
 
 
 def retain_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,9 +155,10 @@ def ingest_position_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quote lines that do not become a valid quote, with a reason."""
+    """Quote lines that do not become a valid quote, with a reason, written to quarantine."""
     lines = _quote_lines(spark, folder)
-    return parse.quote_line_rejects(lines, line_sources.ingest_quote_lines(lines))
+    return _quarantine(spark, parse.quote_line_rejects(lines, line_sources.ingest_quote_lines(lines)),
+                       "quote-line-rejects")
 
 
 def quote_line_publish_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,14 +202,19 @@ def parse_positions(spark: SparkSession, folder: str) -> DataFrame:
     return _positions(spark, folder)
 
 
+def _quarantine(spark: SparkSession, rejects: DataFrame, name: str) -> DataFrame:
+    from tickbook.sources.sinks import write_table
+    return write_table(rejects, work_folder(spark, name, unique=True))
+
+
 def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid quote-subject messages with the first failed check."""
-    return parse.quote_rejects(_log(spark, folder))
+    """Invalid quote-subject messages with the first failed check, written to quarantine."""
+    return _quarantine(spark, parse.quote_rejects(_log(spark, folder)), "quote-rejects")
 
 
 def position_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid position messages with the first failed check."""
-    return parse.position_rejects(_log(spark, folder))
+    """Invalid position messages with the first failed check, written to quarantine."""
+    return _quarantine(spark, parse.position_rejects(_log(spark, folder)), "position-rejects")
 
 
 def parse_value_updates(spark: SparkSession, folder: str) -> DataFrame:
