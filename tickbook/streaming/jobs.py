@@ -175,8 +175,9 @@ def position_book(stream: DataFrame, state_dir: str, checkpoint: str,
     """Keep the book table current: each micro-batch is upserted by (owner, symbol).
 
     A position older than the stored one for its pair, by ``(ts, seq)``, does
-    not overwrite it. Book versions are written per batch and committed in a
-    state file, so a replayed batch rewrites its own version.
+    not overwrite it. Each batch writes a new book version and commits it in a
+    state file; a replayed batch writes a new attempt and one already
+    committed is skipped.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
