@@ -26,6 +26,8 @@ def test_throughput_worked_case(spark):
     assert texts == ["3 quotes in 0 ms - Infinity per second",
                      "3 quotes in 1500 ms - 2.000000 per second",
                      "3 quotes in 500 ms - 6.000000 per second"]
+    labelled = render.format_throughput(counters.throughput(read_messages(log), 3), "messages")
+    assert sorted(r.text for r in labelled.collect())[0] == "3 messages in 0 ms - Infinity per second"
 
 
 def test_delivery_worked_case(spark):

@@ -48,14 +48,16 @@ def quote_text(symbol: Column, price: Column) -> Column:
     )
 
 
-def rate_text(n: Column, elapsed_ms: Column, per_second: Column) -> Column:
+def rate_text(n: Column, elapsed_ms: Column, per_second: Column, label: str = "quotes") -> Column:
     """``<n> quotes in <ms> ms - <rate> per second`` with six decimals.
 
     Java's ``%f`` rounds half up and prints ``Infinity`` for an infinite rate;
-    ``format_string`` goes through the same formatter. The word is always
-    "quotes", whatever was counted.
+    ``format_string`` goes through the same formatter. The reported text says
+    "quotes" whatever was counted; ``label`` changes the word for log lines
+    of other counters (publishes, consumed messages).
     """
-    return F.format_string("%d quotes in %d ms - %f per second", n, elapsed_ms, per_second)
+    word = label.replace("%", "%%")
+    return F.format_string(f"%d {word} in %d ms - %f per second", n, elapsed_ms, per_second)
 
 
 def delivery_rate_text(n: Column, elapsed_ms: Column, per_second: Column) -> Column:
