@@ -134,12 +134,16 @@ def valuation_step(quote_scope: str = "per_symbol", width_seconds: float = 1.0,
         ticks = conflate.conflate_quotes(quotes, width_seconds).cache()
         book = _table(spark, op.get("book"), BOOK_SCHEMA)
         last = _table(spark, op.get("ticks"), TICKS_SCHEMA)
-        restored = last
+        # Only symbols with a new tick or a new position can produce values in
+        # this slice, so restored state of other symbols is left out of the joins.
+        active = ticks.select("symbol").unionByName(positions.select("symbol")).distinct()
+        restored = last.join(active, "symbol", "left_semi")
         if quote_scope == "last_tick":
             restored = conflate.latest_tick(last).join(
                 last.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
         all_ticks = restored.select(*last.columns).unionByName(ticks)
-        all_positions = _restored_positions(book).unionByName(positions)
+        all_positions = _restored_positions(book.join(active, "symbol", "left_semi")).unionByName(
+            positions)
         feed = valuation.market_values(all_ticks, all_positions, quote_scope)
         tick_bound, pos_bound = op.get("tick_bound_us"), op.get("pos_bound_us")
         fresh = F.lit(True)
@@ -156,8 +160,9 @@ def valuation_step(quote_scope: str = "per_symbol", width_seconds: float = 1.0,
         book_path = attempt_path(f"{state_dir}/book", f"s{slice_id}")
         ticks_path = attempt_path(f"{state_dir}/ticks", f"s{slice_id}")
         write_table(book_ops.merge_into_book(book, positions), book_path)
-        new_last = conflate.latest_quotes(all_ticks).join(
-            all_ticks.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
+        every_tick = last.unionByName(ticks)
+        new_last = conflate.latest_quotes(every_tick).join(
+            every_tick.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
         write_table(new_last.select("symbol", "window_start", "window_end", "price", "seq"),
                     ticks_path)
         state.update({"book": book_path, "ticks": ticks_path,
