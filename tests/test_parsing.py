@@ -158,3 +158,9 @@ def test_value_update_round_trip(spark):
     again = back.select(market_value_text(F.col("owner"), F.col("symbol"), F.col("amount"),
                                           F.col("value")).alias("payload"))
     assert sorted(r.payload for r in again.collect()) == sorted(r.payload for r in texts.collect())
+
+
+def test_wildcard_in_the_middle_of_a_pattern(spark):
+    subs = ["quotes.ABC.X", "quotes.ABC.Y", "quotes..X", "quotes.A.B.X", "quotes.ABC.X.Y"]
+    assert _match(spark, subs, "quotes.*.X") == [True, False, False, False, False]
+    assert _match(spark, subs, "quotes.*.>") == [True, True, False, True, True]

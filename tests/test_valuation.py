@@ -140,3 +140,12 @@ def test_copies_do_not_change_ticks_or_book(spark):
     c = book.position_book(parse.parse_positions(with_copies))
     d = book.position_book(parse.parse_positions(once))
     assert_same(spark_rows(c), spark_rows(d))
+
+
+def test_book_as_of_law(scenario):
+    _, positions = scenario
+    full = book.position_book(positions)
+    late = book.position_book_as_of(positions, at(10))
+    assert_same(spark_rows(late), spark_rows(full))
+    early = {(r.owner, r.symbol, r.amount) for r in book.position_book_as_of(positions, at(1.25)).collect()}
+    assert early == {("ann", "AAA", 10.0), ("bob", "BBB", 3.0)}
