@@ -77,10 +77,14 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's partitions (such as
+        # Spark Connect) keep the plan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def decoded_with_validity(log: DataFrame, where: Column | None = None) -> DataFrame:
