@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickbook.llm.texts import chunks, mix, run_spans, span_hashes, utf8
 
@@ -159,8 +160,7 @@ def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts get the score that the network gives to a text without words.
     """
     docs = docs.drop("quality_score")
-    schema = docs.schema.add("quality_score", "double")
-    return docs.mapInArrow(_score(model), schema)
+    return docs.mapInArrow(_score(model), StructType([*docs.schema, StructField("quality_score", DoubleType())]))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = None) -> DataFrame:

@@ -18,8 +18,9 @@ from tickbook.sources.sinks import write_table
 
 CHUNK_BYTES = 8 << 20
 
-_WORD = np.ones(256, np.uint8)
-_WORD[[9, 10, 11, 12, 13, 32]] = 0
+#: Class 0 for white space, 1 for bytes of words.
+WORD = np.ones(256, np.uint8)
+WORD[[9, 10, 11, 12, 13, 32]] = 0
 _MULTIPLIER = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
 _BYTES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,7 +105,7 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tupl
     without words has none. Returns the hashes, for each text the number of
     hashes before it, and for each text its number of words.
     """
-    starts, stops, before = run_spans(data, offsets, _WORD)
+    starts, stops, before = run_spans(data, offsets, WORD)
     words = span_hashes(data, starts, stops, fold_case=True)
     counts = np.diff(before)
     n = max(0, len(words) - size + 1)
