@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.llm.texts import WORD, chunks, run_spans, shingle_hashes, span_hashes, utf8
+from tickbook.llm.texts import WORD, chunks, fold_latin, run_spans, shingle_hashes, span_hashes, utf8
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -66,6 +66,7 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def build_index(item_ids: list[int], texts: pa.Array) -> BenchmarkIndex:
     """Index benchmark items; a shingle weighs less the more items have it."""
     data, offsets = utf8(texts)
+    data = fold_latin(data)
     words, before = _word_hashes(data, offsets)
     shingles, after, _ = shingle_hashes(data, offsets, WORDS)
     owners = np.repeat(np.arange(len(item_ids)), np.diff(after))
@@ -81,6 +82,7 @@ def build_index(item_ids: list[int], texts: pa.Array) -> BenchmarkIndex:
 
 def find_items(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray, similarity: float = SIMILARITY) -> dict[tuple[int, int], tuple[float, int, int]]:
     """Best window (similarity, first word, number of words) for each text and item that match."""
+    data = fold_latin(data)
     shingles, after, counts = shingle_hashes(data, offsets, WORDS)
     hits = np.flatnonzero(index.maybe[shingles >> np.uint64(64 - _FILTER_BITS)])
     left, right = (np.searchsorted(index.shingles, shingles[hits], side) for side in ("left", "right"))
@@ -135,7 +137,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, similarity: fl
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (weighted share of the
     item's five-word shingles in the document's most similar window of the
-    item's size, A to Z in either case alike), ``first_word`` and ``n_words`` of
+    item's size, Latin letters in either case alike), ``first_word`` and ``n_words`` of
     that window. Null or empty texts match nothing; repeated rows are searched
     one by one; an item of under five words matches a text that is the same.
     """

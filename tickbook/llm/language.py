@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.llm.texts import chunks, mix, utf8
+from tickbook.llm.texts import chunks, fold_latin, mix, utf8
 
 UNDETERMINED = "und"
 TRAINING_ROWS_PER_LANGUAGE = 2000
@@ -48,10 +48,7 @@ def letter_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     Case is folded (A to Z and the Latin-1 letters), and everything else in
     ASCII counts as one space between words.
     """
-    letters = _LETTERS[data]
-    accented = np.zeros(len(letters), bool)
-    accented[1:] = (data[:-1] == 0xC3) & (data[1:] < 0x9F) & (data[1:] != 0x97)
-    letters[accented] += 32
+    letters = _LETTERS[fold_latin(data)]
     keep = letters != 32
     keep[1:] |= letters[:-1] != 32
     keep[offsets[:-1][offsets[:-1] < len(data)]] = True

@@ -58,6 +58,13 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
         first = last
 
 
+def fold_latin(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the accented capitals of Latin-1 made small."""
+    capital = np.zeros(len(data), bool)
+    capital[1:] = (data[:-1] == 0xC3) & (data[1:] < 0x9F) & (data[1:] != 0x97)
+    return data + (capital * np.uint8(32))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all bits (one-to-one)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
