@@ -32,6 +32,8 @@ from tickbook.llm.texts import chunks, mix, shingle_hashes, store
 WORDS = 5
 SIMILARITY_PERCENT = 80
 COLUMN_BLOCK_BYTES = 24 << 20
+ROW_BLOCK_BYTES = 8 << 20
+ROW_BLOCK_DOCS = 30_000
 
 _PIECE = "dest int, block long, hashes binary, owners binary, counts binary, doc_ids array<long>, sizes binary, keys binary"
 _SET = "doc_id long, n_shingles long, set_key binary, n_alone long, shared binary"
@@ -46,6 +48,16 @@ def _bytes(values: np.ndarray, kind: type) -> bytes:
     return values.astype(kind).tobytes()
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """N-grams, by 48 bits of their hashes, in six bytes each."""
+    return _bytes(grams >> np.uint64(16), np.uint32) + _bytes(grams & np.uint64(0xFFFF), np.uint16)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = len(data) // 6
+    return np.frombuffer(data, np.uint32, n).astype(np.uint64) << np.uint64(16) | np.frombuffer(data, np.uint16, n, 4 * n)
+
+
 def distinct_sets(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct hashes in ascending order, the owner of each, and the sizes of the sets."""
     owners = np.repeat(np.arange(len(before) - 1), np.diff(before))
@@ -68,41 +80,49 @@ def set_keys(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> np.nd
     return keys
 
 
+def _row_block(block: int, n_columns: int, ids: list, hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row block's own part, and its n-grams for each column block."""
+    keys = set_keys(hashes, owners, sizes)
+    lead = np.zeros(len(sizes), bool)
+    lead[np.unique(keys, axis=0, return_index=True)[1]] = True
+    lead &= sizes > 0
+    grams, owners = hashes[lead[owners]] >> np.uint64(16), owners[lead[owners]]
+    order = np.argsort(grams, kind="stable")
+    grams, owners = grams[order], owners[order]
+    values, starts, counts = np.unique(grams, return_index=True, return_counts=True)
+    alone = np.where(counts == 1, owners[starts], -counts)
+    many = np.repeat(counts > 1, counts)
+    yield pa.RecordBatch.from_arrays([
+        pa.array([int(block % n_columns)], pa.int32()), pa.array([block], pa.int64()),
+        pa.array([_packed(grams[many])]), pa.array([_bytes(owners[many], np.int16)]), pa.array([None], pa.binary()), pa.array([ids], pa.list_(pa.int64())),
+        pa.array([_bytes(np.where(lead | (sizes == 0), sizes, -sizes), np.int64)]), pa.array([keys.tobytes()]),
+    ], schema=_arrow(_PIECE))
+    edges = np.searchsorted(values, np.array([(k << 48) // n_columns for k in range(1, n_columns)], np.uint64))
+    for column, (a, b) in enumerate(zip([0, *edges], [*edges, len(values)], strict=True)):
+        if b > a:
+            yield pa.RecordBatch.from_arrays([
+                pa.array([column], pa.int32()), pa.array([block], pa.int64()), pa.array([_packed(values[a:b])]), pa.array([_bytes(alone[a:b], np.int16)]),
+                *(pa.array([None], t) for t in (pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary())),
+            ], schema=_arrow(_PIECE))
+
+
 def _row_blocks(n_columns: int, words: int):
     """Cut documents into row blocks and send each part to its column block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = (TaskContext.get().partitionId() + 1) << 32
+        ids, parts, volume = [], [], 0
         for batch in batches:
-            ids = batch.column(0)
             for first, last, data, offsets in chunks(batch.column(1)):
+                if parts and (volume + len(data) > ROW_BLOCK_BYTES or len(ids) + last - first > ROW_BLOCK_DOCS):
+                    yield from _row_block(block, n_columns, ids, *map(np.concatenate, zip(*parts, strict=True)))
+                    block, ids, parts, volume = block + 1, [], [], 0
                 hashes, owners, sizes = distinct_sets(*shingle_hashes(data, offsets, words)[:2])
-                keys = set_keys(hashes, owners, sizes)
-                _, firsts = np.unique(keys, axis=0, return_index=True)
-                lead = np.zeros(last - first, bool)
-                lead[firsts] = True
-                lead &= sizes > 0
-                hashes, owners = hashes[lead[owners]], owners[lead[owners]]
-                order = np.argsort(hashes, kind="stable")
-                hashes, owners = hashes[order], owners[order]
-                values, starts, counts = np.unique(hashes, return_index=True, return_counts=True)
-                alone = np.where(counts == 1, owners[starts], -counts)
-                many = np.repeat(counts > 1, counts)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([int(block % n_columns)], pa.int32()), pa.array([block], pa.int64()),
-                    pa.array([_bytes(hashes[many], np.uint64)]), pa.array([_bytes(owners[many], np.int32)]), pa.array([None], pa.binary()),
-                    pa.array([ids.slice(first, last - first).to_pylist()], pa.list_(pa.int64())),
-                    pa.array([_bytes(np.where(lead | (sizes == 0), sizes, -sizes), np.int64)]), pa.array([keys.tobytes()]),
-                ], schema=_arrow(_PIECE))
-                edges = np.searchsorted(values, (np.arange(1, n_columns, dtype=object) * (1 << 64) // n_columns).astype(np.uint64))
-                for column, (a, b) in enumerate(zip([0, *edges], [*edges, len(values)], strict=True)):
-                    if b > a:
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array([column], pa.int32()), pa.array([block], pa.int64()),
-                            pa.array([values[a:b].tobytes()]), pa.array([_bytes(alone[a:b], np.int32)]),
-                            *(pa.array([None], t) for t in (pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary())),
-                        ], schema=_arrow(_PIECE))
-                block += 1
+                parts.append((hashes, owners + len(ids), sizes))
+                ids += batch.column(0).slice(first, last - first).to_pylist()
+                volume += len(data)
+        if parts:
+            yield from _row_block(block, n_columns, ids, *map(np.concatenate, zip(*parts, strict=True)))
 
     return run
 
@@ -116,8 +136,8 @@ def _column_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield from pa.Table.from_batches([batch]).filter(own).to_batches()
         for i in np.flatnonzero(~own.to_numpy(zero_copy_only=False)):
             blocks.append(batch.column("block")[i].as_py())
-            hashes.append(np.frombuffer(batch.column("hashes")[i].as_py(), np.uint64))
-            owners.append(np.frombuffer(batch.column("owners")[i].as_py(), np.int32))
+            hashes.append(_unpacked(batch.column("hashes")[i].as_py()))
+            owners.append(np.frombuffer(batch.column("owners")[i].as_py(), np.int16))
     if not blocks:
         return
     lengths = [len(x) for x in hashes]
@@ -126,8 +146,8 @@ def _column_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ranked = everything[order]
     starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     held = np.concatenate(owners)
-    total = np.add.reduceat(np.where(held < 0, -held, 1)[order], starts)
-    counts = np.empty(len(everything), np.int64)
+    total = np.minimum(np.add.reduceat(np.where(held < 0, -held.astype(np.int64), 1)[order], starts), 0xFFFF)
+    counts = np.empty(len(everything), np.uint16)
     counts[order] = np.repeat(total, np.diff(np.concatenate([starts, [len(ranked)]])))
     at = 0
     for block, h, o, n in zip(blocks, hashes, owners, lengths, strict=True):
@@ -137,7 +157,7 @@ def _column_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if shared.any():
             yield pa.RecordBatch.from_arrays([
                 pa.array([0], pa.int32()), pa.array([block], pa.int64()),
-                pa.array([h[shared].tobytes()]), pa.array([o[shared].tobytes()]), pa.array([_bytes(c[shared], np.int64)]),
+                pa.array([_packed(h[shared])]), pa.array([o[shared].tobytes()]), pa.array([c[shared].tobytes()]),
                 *(pa.array([None], t) for t in (pa.list_(pa.int64()), pa.binary(), pa.binary())),
             ], schema=_arrow(_PIECE))
 
@@ -159,10 +179,11 @@ def _gather_rows(percent: int):
             own = next(r for r in parts if r["doc_ids"] is not None)
             told = [r for r in parts if r["doc_ids"] is None]
             sizes = np.frombuffer(own["sizes"], np.int64)
-            hashes, owners, counts = (np.concatenate([np.frombuffer(r[k], t) for r in told] or [np.zeros(0, t)]) for k, t in (("hashes", np.uint64), ("owners", np.int32), ("counts", np.int64)))
+            hashes = np.concatenate([_unpacked(r["hashes"]) for r in told] or [np.zeros(0, np.uint64)])
+            owners, counts = (np.concatenate([np.frombuffer(r[k], t) for r in told] or [np.zeros(0, t)]) for k, t in (("owners", np.int16), ("counts", np.uint16)))
             order = np.argsort(hashes)
             hashes, owners, counts = hashes[order], owners[order], counts[order]
-            many, of = np.frombuffer(own["hashes"], np.uint64), np.frombuffer(own["owners"], np.int32)
+            many, of = _unpacked(own["hashes"]), np.frombuffer(own["owners"], np.int16)
             single = owners >= 0
             counts = np.concatenate([counts[single], counts[np.searchsorted(hashes, many)] if len(many) else counts[:0]])
             hashes, owners = np.concatenate([hashes[single], many]), np.concatenate([owners[single], of])
@@ -176,7 +197,7 @@ def _gather_rows(percent: int):
             yield pa.RecordBatch.from_arrays([
                 pa.array(own["doc_ids"], pa.int64()), pa.array(np.abs(sizes)),
                 pa.array([keys[16 * i:16 * i + 16] if n else None for i, n in enumerate(sizes)], pa.binary()), pa.array(alone),
-                pa.array([hashes[before[i]:before[i + 1]].tobytes() if x else None for i, x in enumerate(open_)], pa.binary()),
+                pa.array([_packed(hashes[before[i]:before[i + 1]]) if x else None for i, x in enumerate(open_)], pa.binary()),
             ], schema=_arrow(_SET))
 
     return run
@@ -189,7 +210,7 @@ def _prefixes(percent: int):
         for batch in batches:
             sizes, alone = batch.column("n_shingles").to_numpy(), batch.column("n_alone").to_numpy()
             keep = prefix_length(sizes, percent) - alone
-            hashes = [np.frombuffer(x.as_py(), np.int64)[:n] for x, n in zip(batch.column("shared"), keep, strict=True)]
+            hashes = [_unpacked(x.as_py())[:n].astype(np.int64) for x, n in zip(batch.column("shared"), keep, strict=True)]
             lengths = np.array([len(h) for h in hashes], np.int64)
             of = np.repeat(np.arange(len(hashes)), lengths)
             position = np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -203,7 +224,7 @@ def _prefixes(percent: int):
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [len(np.intersect1d(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), assume_unique=True))
+        counts = [len(np.intersect1d(_unpacked(x.as_py()), _unpacked(y.as_py()), assume_unique=True))
                   for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "na", "nb")), pa.array(counts, pa.int64())],
                                          schema=_arrow("a binary, b binary, na long, nb long, overlap long"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from tickbook.session import work_folder
 from tickbook.sources.sinks import write_table
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
+CHUNK_TEXTS = 10_000
 
 #: Class 0 for white space, 1 for bytes of words.
 WORD = np.ones(256, np.uint8)
@@ -53,7 +54,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        last = min(last, n)
+        last = min(last, n, first + CHUNK_TEXTS)
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
