@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.llm.texts import chunks, fold_latin, mix, utf8
+from tickbook.llm.texts import chunks, fold_latin, mix
 
 UNDETERMINED = "und"
-TRAINING_ROWS_PER_LANGUAGE = 2000
+TRAINING_ROWS_PER_LANGUAGE = 1000
 TRAINING_CHARS = 20_000
 BUCKETS = 1 << 15
 DIMENSIONS = 16
@@ -62,7 +62,7 @@ def letter_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         if n in GRAMS:
             inside = position[:len(code)] + n <= ends[:len(code)]
             found.append((np.where(inside, (mix(code + np.uint64(n << 56)) >> np.uint64(49)).astype(np.int32), BUCKETS)))
-    rows = np.full((len(letters), len(GRAMS)), BUCKETS, np.int32)
+    rows = np.full((len(letters), len(GRAMS)), BUCKETS, np.uint16)
     for i, x in enumerate(found):
         rows[:len(x), i] = x
     return rows.ravel(), kept * len(GRAMS)
@@ -88,16 +88,19 @@ def fit(texts: pa.Array, languages: list[str], steps: int = 1500, grams_per_text
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(1), 0.0)
     label = np.array([names.index(x) for x in languages])
-    items, before = letter_grams(*utf8(texts))
+    parts = [letter_grams(data, offsets) for _, _, data, offsets in chunks(texts)]
+    items = np.concatenate([p[0] for p in parts])
+    counts = np.concatenate([np.diff(p[1]) for p in parts])
+    before = np.concatenate([[0], np.cumsum(counts)])
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.1, (BUCKETS + 1, DIMENSIONS)).astype(np.float32)
     weight, bias = np.zeros((DIMENSIONS, len(names)), np.float32), np.zeros(len(names), np.float32)
-    full = np.flatnonzero(np.diff(before))
+    full = np.flatnonzero(counts)
     train, check = full[full % 5 != 0], full[full % 5 == 0]
     for step in range(steps):
         rate = 0.5 * (1 - step / steps)
         batch = rng.choice(train, 32) if len(train) else full
-        pick = before[batch][:, None] + (rng.random((len(batch), grams_per_text)) * np.diff(before)[batch][:, None]).astype(np.int64)
+        pick = before[batch][:, None] + (rng.random((len(batch), grams_per_text)) * counts[batch][:, None]).astype(np.int64)
         grams = items[pick]
         mean = embed[grams].mean(axis=1)
         error = softmax(mean @ weight + bias).astype(np.float32)
@@ -112,7 +115,7 @@ def fit(texts: pa.Array, languages: list[str], steps: int = 1500, grams_per_text
     held = check if len(check) else full
     if not len(held):
         return model
-    raw = (_sums(model.logits, items, before) / np.maximum(np.diff(before), 1)[:, None])[held] + model.bias
+    raw = (np.concatenate([_sums(model.logits, *p) for p in parts]) / np.maximum(counts, 1)[:, None])[held] + model.bias
     heat = min(np.geomspace(0.02, 5, 60), key=lambda t: -np.log(softmax(raw / t)[np.arange(len(held)), label[held]] + 1e-9).mean())
     model.logits, model.bias = (model.logits / heat).astype(np.float32), model.bias / heat
     chances = softmax(raw / heat)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickbook.llm.texts import chunks, mix, run_spans, span_hashes, utf8
+from tickbook.llm.texts import chunks, mix, run_spans, span_hashes
 
 TRAINING_ROWS = 8000
 TRAINING_CHARS = 20_000
@@ -28,6 +28,7 @@ WORD_BUCKETS = 1 << 15
 SHAPES = 512
 DIMENSIONS = 48
 HIDDEN = 24
+FEATURES = 3
 
 #: Space 0, letters 1, digits 2, punctuation 3.
 _KINDS = np.full(256, 3, np.uint8)
@@ -61,7 +62,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
         same = np.zeros(len(hashes) + 1)
         same[1:][gap:] = np.cumsum(hashes[gap:] == hashes[:-gap])
         features.append((same[before[1:]] - same[before[:-1]]) / counts)
-    items = np.stack([(hashes >> np.uint64(49)).astype(np.int64), WORD_BUCKETS + shape], axis=1)
+    items = np.stack([(hashes >> np.uint64(49)).astype(np.int32), (WORD_BUCKETS + shape).astype(np.int32)], axis=1)
     return items, before, np.stack(features, axis=1)
 
 
@@ -74,22 +75,23 @@ def pooled(vectors: np.ndarray, items: np.ndarray, before: np.ndarray) -> np.nda
     return out / np.maximum(np.diff(before), 1)[:, None]
 
 
-def word_vectors(items: np.ndarray, before: np.ndarray, window: int = 2) -> np.ndarray:
+def word_vectors(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], window: int = 2) -> np.ndarray:
     """Random-indexing vectors: sums of the neighbours' index vectors, of length one, plus the word's own."""
     n = WORD_BUCKETS + SHAPES
     bits = mix(np.arange(n * DIMENSIONS, dtype=np.uint64)).reshape(n, DIMENSIONS)
-    index = np.where(bits % np.uint64(8) == 0, 1.0, np.where(bits % np.uint64(8) == 1, -1.0, 0.0))
+    index = np.where(bits % np.uint64(8) == 0, 1.0, np.where(bits % np.uint64(8) == 1, -1.0, 0.0)).astype(np.float32)
     sums = np.zeros((n, DIMENSIONS))
-    text = np.repeat(np.arange(len(before) - 1), np.diff(before))
-    for gap in range(1, window + 1):
-        near = text[gap:] == text[:-gap]
-        a, b = items[:-gap][near], items[gap:][near]
-        for k in (0, 1):
-            for x, y in ((a[:, k], b[:, 0]), (b[:, k], a[:, 0])):
-                for d in range(DIMENSIONS):
-                    sums[:, d] += np.bincount(x, index[y, d], n)
+    for items, before, _ in parts:
+        text = np.repeat(np.arange(len(before) - 1), np.diff(before))
+        for gap in range(1, window + 1):
+            near = text[gap:] == text[:-gap]
+            a, b = items[:-gap][near], items[gap:][near]
+            for k in (0, 1):
+                for x, y in ((a[:, k], b[:, 0]), (b[:, k], a[:, 0])):
+                    for d in range(DIMENSIONS):
+                        sums[:, d] += np.bincount(x, index[y, d], n)
     sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
-    return sums + index / np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1)
+    return (sums + index / np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -98,11 +100,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit(texts: pa.Array, good: np.ndarray, steps: int = 3000, seed: int = 11) -> QualityModel:
     """Train on labelled texts; every fifth one only calibrates."""
-    items, before, extra = tokens(*utf8(texts))
-    vectors = word_vectors(items, before)
-    x = np.concatenate([pooled(vectors, items, before), extra], axis=1)
-    if not len(x):
-        return QualityModel(np.zeros((len(vectors), HIDDEN), np.float32), np.zeros((extra.shape[1], HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0)
+    parts = [tokens(data, offsets) for _, _, data, offsets in chunks(texts)]
+    vectors = word_vectors(parts)
+    if not parts:
+        return QualityModel(np.zeros((len(vectors), HIDDEN), np.float32), np.zeros((FEATURES, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0)
+    x = np.concatenate([np.concatenate([pooled(vectors, items, before), extra], axis=1) for items, before, extra in parts])
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
     x = (x - mean) / scale
     rng = np.random.default_rng(seed)
