@@ -31,7 +31,7 @@ from tickbook.llm.texts import chunks, mix, shingle_hashes, store
 
 WORDS = 5
 SIMILARITY_PERCENT = 80
-COLUMN_BLOCK_BYTES = 24 << 20
+COLUMN_BLOCK_BYTES = 12 << 20
 ROW_BLOCK_BYTES = 8 << 20
 ROW_BLOCK_DOCS = 30_000
 
