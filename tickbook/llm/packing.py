@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ GROUP_TOKENS = 4 << 20
 SEPARATOR_ID = 1
 #: Attention costs as much as the rest of the model at six times its width.
 MODEL_WIDTH = 1024
-KNOWN_CHUNKS, KNOWN_WORDS = 400_000, 1_000_000
+#: Remembered chunks and words; beyond that the half met last, which is rarer, is forgotten.
+KNOWN_CHUNKS, KNOWN_WORDS = 150_000, 400_000
 
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long")
@@ -44,28 +46,31 @@ class Encoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.plain.normalizer = normalizers.Sequence([])  # small letters of ASCII are normal already
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.chunks) > KNOWN_CHUNKS:
-            self.chunks = {}
+            self.chunks = dict(islice(self.chunks.items(), KNOWN_CHUNKS // 2))
         if len(self.words) > KNOWN_WORDS:
-            self.words = {}
+            self.words = dict(islice(self.words.items(), KNOWN_WORDS // 2))
         parts = {}
         for chunk in set().union(*split).difference(self.chunks):
             m = _WORD_AND_MARKS.fullmatch(chunk)
             word, marks = m.groups() if m else (chunk, "")
             parts[chunk] = (word.lower() if word.isascii() and word.isalpha() else word, marks)
-        new = [w for w in {w for pair in parts.values() for w in pair} if w not in self.words]
-        for i in range(0, len(new), 4096):
-            some = new[i:i + 4096]
-            for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.words[w] = np.array(e.ids, "<u4").tobytes()
+        new = {w for pair in parts.values() for w in pair if w not in self.words}
+        plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
+        for words, tokenizer in ((plain, self.plain), (list(new.difference(plain)), self.tokenizer)):
+            for i in range(0, len(words), 4096):
+                some = words[i:i + 4096]
+                for w, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                    self.words[w] = np.array(e.ids, "<u4").tobytes()
         for chunk, (word, marks) in parts.items():
             self.chunks[chunk] = self.words[word] + self.words[marks]
         ids = self.chunks.__getitem__
