@@ -109,7 +109,7 @@ def test_late_messages_match_brute_force(spark):
     prior = pdf.ts.cummax().shift(1)
     late = pdf[pdf.ts < prior - pd.Timedelta(seconds=60)]
     got = sorted((r.seq, r.lateness_ms)
-                 for r in quality.late_messages(msgs, 60, rows_per_bucket=500).collect())
+                 for r in quality.late_messages(msgs, 60, seqs_per_range=50, ranges_per_group=3).collect())
     expected = sorted((int(s), int((prior[i] - pdf.ts[i]).value // 1_000_000))
                       for i, s in zip(late.index, late.seq))
     assert got == expected

@@ -91,21 +91,19 @@ def test_holdings_stream_equals_batch(spark, scratch_dir):
 
 
 def test_conflation_stream_equals_batch(spark, scratch_dir):
-    out = os.path.join(scratch_dir, "out")
-    # A heartbeat well after the data (made up for the test) closes the last windows.
-    closing = [[(90, 20000.0, "sys.heartbeat", None)], [(91, 30000.0, "sys.heartbeat", None)]]
+    state = os.path.join(scratch_dir, "state")
 
-    def run(source):
-        sj.conflation(sj.message_stream(spark, source, 1), out, os.path.join(scratch_dir, "chk"))
+    def run(source, flush=False):
+        sj.ordered(sj.message_stream(spark, source, 1), sj.conflation_processor(state), os.path.join(scratch_dir, "chk"), flush=flush)
 
     source = os.path.join(scratch_dir, "source")
     _land(spark, source, FILES[:3])
     run(source)
-    _land(spark, source, FILES[3:] + closing)
-    run(source)
+    _land(spark, source, FILES[3:])
+    run(source, flush=True)
     msgs = read_messages(_all_rows(spark, FILES))
     expected = conflate.conflate_quotes(parse.parse_quotes(msgs), 10)
-    got = spark.read.parquet(out)
+    got = sj.slice_output(spark, state, "ticks")
     assert_same(spark_rows(got, expected.columns), spark_rows(expected))
     assert got.where(F.col("text").startswith("windowed -> Quote{symbol='")).count() == got.count()
 
@@ -222,3 +220,19 @@ def test_line_ingestion_streams(spark, scratch_dir):
     exp_p = line_sources.ingest_position_lines(batch)
     assert_same(spark_rows(spark.read.parquet(out_q), exp_q.columns), spark_rows(exp_q))
     assert_same(spark_rows(spark.read.parquet(out_p), exp_p.columns), spark_rows(exp_p))
+
+
+def test_conflation_stream_drops_and_counts_late_quotes(spark, scratch_dir):
+    # Made-up quotes: the third is 7.5 s behind with 5 s allowed, though its window is still open.
+    source, state = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "state")
+
+    def run(flush):
+        processor = sj.conflation_processor(state, delay_seconds=5)
+        sj.ordered(sj.message_stream(spark, source, 1), processor, os.path.join(scratch_dir, "chk"), flush=flush)
+        return processor.late_rows(spark), [(r.symbol, r.price) for r in sj.slice_output(spark, state, "ticks").orderBy("window_end", "symbol").collect()]
+
+    _land(spark, source, [[(1, 1.0, "quotes.AAA", "1"), (2, 9.0, "quotes.BBB", "2")], [(3, 1.5, "quotes.CCC", "3"), (4, 9.5, "quotes.AAA", "4")]])
+    assert run(flush=True) == (1, [("AAA", 4.0), ("BBB", 2.0)])
+    # After the flush a quote for a released window counts as late; a later one makes a tick.
+    _land(spark, source, [[(5, 9.7, "quotes.DDD", "5"), (6, 12.0, "quotes.DDD", "6")]])
+    assert run(flush=True) == (2, [("AAA", 4.0), ("BBB", 2.0), ("DDD", 6.0)])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_LATE_SECONDS = 60
-DEFAULT_ROWS_PER_SEQ_BUCKET = 10_000
-MAX_SEQ_BUCKETS = 200_000
+SEQS_PER_RANGE = 10_000
+RANGES_PER_GROUP = 10_000
 
 
 def dedupe_messages(log: DataFrame) -> DataFrame:
@@ -16,37 +16,30 @@ def dedupe_messages(log: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def _seq_bucket_width(messages: DataFrame, rows_per_bucket: int) -> int:
-    """Width of the ``seq`` ranges: about ``rows_per_bucket`` rows each, and
-    never more than :data:`MAX_SEQ_BUCKETS` ranges, whose one-row summaries
-    are stitched together in a single ordered pass."""
-    summary = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                           F.count(F.lit(1)).alias("n")).first()
-    if summary is None or summary["n"] == 0:
-        return 1
-    span = int(summary["hi"]) - int(summary["lo"]) + 1
-    by_rows = -(-span * rows_per_bucket // int(summary["n"]))
-    by_count = -(-span // MAX_SEQ_BUCKETS)
-    return max(1, by_rows, by_count)
-
-
 def late_messages(messages: DataFrame, late_seconds: float = DEFAULT_LATE_SECONDS,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_SEQ_BUCKET) -> DataFrame:
+                  seqs_per_range: int = SEQS_PER_RANGE,
+                  ranges_per_group: int = RANGES_PER_GROUP) -> DataFrame:
     """Messages that arrived behind the event-time watermark a live job would hold.
 
     Arrival order is ``seq`` order. For each message ``max_prior_ts`` is the
     greatest ``ts`` of all messages with a smaller ``seq``; a message is late
     when ``ts < max_prior_ts - late_seconds``. The running maximum is taken
-    within ranges of ``seq`` and carried across ranges from a per-range
-    summary, so no task holds the whole log.
+    within ranges of ``seq`` of a fixed width and carried across them in two
+    levels, from summaries of ranges and of groups of ranges, so a task holds
+    one range or one group's summaries.
     """
-    width = _seq_bucket_width(messages, rows_per_bucket)
-    b = messages.withColumn("_bucket", F.floor(F.col("seq") / F.lit(width)).cast("long"))
+    b = messages.withColumn("_bucket", F.floor(F.col("seq") / F.lit(seqs_per_range)).cast("long"))
     within = (Window.partitionBy("_bucket").orderBy("seq")
               .rowsBetween(Window.unboundedPreceding, -1))
     per_bucket = b.groupBy("_bucket").agg(F.max("ts").alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
+    per_bucket = per_bucket.withColumn("_group", F.floor(F.col("_bucket") / F.lit(ranges_per_group)))
+    groups = per_bucket.groupBy("_group").agg(F.max("_bmax").alias("_gmax"))
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select("_group", F.max("_gmax").over(before).alias("_gcarry"))
+    earlier = (Window.partitionBy("_group").orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.withColumn("_bcarry", F.max("_bmax").over(earlier)).join(groups, "_group").select(
+        "_bucket", F.greatest("_bcarry", "_gcarry").alias("_carry"))
     prior = (b.withColumn("_within", F.max("ts").over(within))
              .join(carry, "_bucket")
              .withColumn("max_prior_ts", F.greatest("_within", "_carry")))

@@ -311,6 +311,9 @@ def valuation_backfill(spark: SparkSession, folder: str, t0=None, t1=None) -> Da
     log = _log(spark, folder)
     if t0 is None or t1 is None:
         row = log.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if row["lo"] is None:
+            day = dt.datetime(1970, 1, 2)
+            return incremental.backfill_values(log, day, day)
         third = (row["hi"] - row["lo"]) / 3
         t0, t1 = row["lo"] + third, row["lo"] + 2 * third
     out = work_folder(spark, "backfill", unique=True)

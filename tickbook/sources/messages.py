@@ -64,29 +64,10 @@ def decoded_copies(log: DataFrame, where: Column | None = None) -> DataFrame:
     """
     if where is not None:
         log = log.where(where)
-    return spread(log).select("seq", "ts", "subject",
+    return log.select("seq", "ts", "subject",
                               decode_utf8(F.col("payload")).alias("payload"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df``, spread round-robin when its scan yields fewer tasks than cores.
-
-    A few large unsplittable input files (one row group each) would otherwise
-    leave the parsing of every row to a handful of tasks. Large inputs scan
-    into many partitions and pass through untouched, without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's partitions (such as
-        # Spark Connect) keep the plan as it is.
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def decoded_with_validity(log: DataFrame, where: Column | None = None) -> DataFrame:
     """Decoded messages plus ``utf8_ok``, whether the stored bytes were valid."""
     raw = distinct_messages(log, where)

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.functions.subjects import matches
-from tickbook.functions.text import quote_text
 from tickbook.operators import book as book_ops
 from tickbook.operators import conflate, counters, parse, render, routing
 from tickbook.sources import lines as line_sources
@@ -64,17 +63,6 @@ def outcomes_stream(spark: SparkSession, source: str,
     return _stream(spark, PUBLISH_OUTCOMES_SCHEMA, source, max_files_per_trigger)
 
 
-def after_watermark(col):
-    """``col``, tied to the event-time column so filters on it stay above the watermark.
-
-    The optimizer pushes a filter that does not mention the event-time column
-    below the watermark operator; a subject filter would then hide heartbeats
-    and other subjects from the watermark, and a quiet quote feed would hold
-    every window open.
-    """
-    return F.when(F.col("ts").isNotNull(), col)
-
-
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -144,32 +132,6 @@ def ingest_position_lines(stream: DataFrame, output: str, checkpoint: str,
                   .option("path", output).outputMode("append"), checkpoint, available_now)
 
 
-# --- windowed aggregation ------------------------------------------------------------
-
-def conflation(stream: DataFrame, output: str | None, checkpoint: str,
-               delay_seconds: float = DEFAULT_DELAY_SECONDS, width_seconds: float = 10,
-               available_now: bool = True, sink_format: str = "parquet") -> StreamingQuery:
-    """The conflation job, continuously: ticks every ``width_seconds`` with text.
-
-    The watermark is set on the whole bus, before quotes are picked out, so
-    any message advances event time. Each window is appended once it closes,
-    to Parquet files in ``output`` or, with ``sink_format="console"``, printed.
-    """
-    timed = stream.withWatermark("ts", f"{int(delay_seconds * 1_000_000)} microseconds")
-    msgs = timed.select("seq", "ts", after_watermark(F.col("subject")).alias("subject"),
-                        after_watermark(decode_utf8(F.col("payload"))).alias("payload"))
-    ticks = conflate.conflate_quotes(parse.parse_quotes(msgs), width_seconds)
-    out = ticks.withColumn("text", quote_text(F.col("symbol"), F.col("price")))
-    writer = out.writeStream.format(sink_format).outputMode("append")
-    if sink_format == "console":
-        writer = writer.option("truncate", "false")
-    else:
-        writer = writer.option("path", output)
-    return _start(writer, checkpoint, available_now)
-
-
-# --- versioned tables merged per micro-batch -----------------------------------------
-
 def position_book(stream: DataFrame, state_dir: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Keep the book table current: each micro-batch is upserted by (owner, symbol).
@@ -243,6 +205,18 @@ def window_release(width_seconds: float):
     return eff
 
 
+def conflation_processor(state_dir: str, delay_seconds: float = DEFAULT_DELAY_SECONDS,
+                         width_seconds: float = 10, console: bool = False) -> OrderedSlices:
+    """The conflation job: ticks every ``width_seconds`` with their text, in the output ``ticks``.
+
+    A window's ticks are appended once the greatest ``ts`` of the whole bus has
+    passed its end by the allowance. Messages later than that are dropped and
+    counted in the durable state (``late_rows``). ``console`` also prints the ticks.
+    """
+    return OrderedSlices(state_dir, delay_seconds, steps.conflation_step(width_seconds, console),
+                         window_release(width_seconds))
+
+
 def consumer_report_processor(state_dir: str, subject_pattern: str,
                               block: int = counters.DEFAULT_BLOCK,
                               delay_seconds: float = DEFAULT_DELAY_SECONDS,
@@ -262,13 +236,6 @@ def consumer_report_processor(state_dir: str, subject_pattern: str,
     return OrderedSlices(state_dir, delay_seconds, step)
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    return sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
-               for progress in query.recentProgress
-               for op in progress["stateOperators"])
-
-
 def throughput_by_key_processor(state_dir: str, block: int = counters.DEFAULT_BLOCK,
                                 delay_seconds: float = DEFAULT_DELAY_SECONDS) -> OrderedSlices:
     """Per-subject rate reports, counters carried across micro-batches."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickbook.functions.text import market_value_text
+from tickbook.functions.text import market_value_text, quote_text
 from tickbook.operators import book as book_ops
 from tickbook.operators import conflate, counters, parse, render, valuation
 from tickbook.sources.messages import decode_utf8
@@ -84,6 +84,20 @@ def logged(step, rows: Callable[[DataFrame], DataFrame], name: str):
     return run
 
 
+def conflation_step(width_seconds: float, console: bool = False, name: str = "ticks"):
+    """Step appending the ticks of the windows released, with their text."""
+    def step(spark, released, op, slice_id, state_dir):
+        ticks = conflate.conflate_quotes(parse.parse_quotes(decoded(released)), width_seconds)
+        ticks = ticks.withColumn("text", quote_text(F.col("symbol"), F.col("price")))
+        if console:
+            ticks.write.format("console").option("truncate", "false").mode("append").save()
+        new_op = dict(op)
+        append_output(ticks, state_dir, name, slice_id, new_op)
+        return new_op
+
+    return step
+
+
 def delivery_errors_step(name: str = "errors"):
     """Step appending failed publishes with each writer's running error total."""
     def step(spark, released, op, slice_id, state_dir):
