@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tickbook.session import work_folder
 from tickbook.sources.sinks import write_table
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 CHUNK_TEXTS = 10_000
 
 #: Class 0 for white space, 1 for bytes of words.
