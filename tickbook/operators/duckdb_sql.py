@@ -270,3 +270,15 @@ v AS (SELECT seq, ts, regexp_extract(payload, '{_VU}', 1) AS owner,
       FROM messages WHERE subject = 'mvupdates' AND regexp_full_match(payload, '{_VU}'))
 SELECT seq, ts, owner, symbol, {number_sql('a')} AS amount, {number_sql('v')} AS value
 FROM v WHERE {is_number_sql('a')} AND {is_number_sql('v')}"""
+
+SYMBOL_STALENESS_SQL = f"""WITH {MESSAGES_CTE},\n{QUOTES_CTE},\n{POSITIONS_CTE},\n{ticks_cte(10_000_000)},
+ends AS (SELECT DISTINCT window_end FROM ticks),
+holders AS (SELECT owner, symbol, min(ts) AS since FROM positions GROUP BY owner, symbol),
+ages AS (SELECT t.symbol, e.window_end, max(t.window_end) AS last_tick, arg_max(t.price, t.window_end) AS price
+         FROM ends e JOIN ticks t ON t.window_end <= e.window_end GROUP BY t.symbol, e.window_end),
+held AS (SELECT a.symbol, a.window_end, count(*) AS holders
+         FROM ages a JOIN holders h ON h.symbol = a.symbol AND h.since < a.window_end GROUP BY a.symbol, a.window_end)
+SELECT symbol, window_end, last_tick, price, (epoch_us(window_end) - epoch_us(last_tick)) // 1000 AS age_ms,
+       coalesce(holders, 0) AS holders,
+       coalesce(holders, 0) > 0 AND epoch_us(window_end) - epoch_us(last_tick) > 60000000 AS stale
+FROM ages LEFT JOIN held USING (symbol, window_end)"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.subjects import matches
-from tickbook.operators import book, conflate, counters, parse, quality, render, routing, valuation
+from tickbook.operators import book, conflate, counters, parse, quality, render, routing, staleness, valuation
 from tickbook.plans import incremental, jobs
 from tickbook.session import work_folder
 from tickbook.sources import lines as line_sources
@@ -256,10 +256,14 @@ def position_validity(spark: SparkSession, folder: str) -> DataFrame:
     return book.position_validity(_positions(spark, folder))
 
 
-def book_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored book after merging every position after its cursor."""
-    return incremental.book_merge(spark, _log(spark, folder),
-                                  work_folder(spark, "book", unique=True))
+def book_merge(spark: SparkSession, folder: str, after_seq: int | None = None) -> DataFrame:
+    """The book stored up to ``after_seq`` (default: half the log) with all later positions merged in."""
+    log = _log(spark, folder)
+    if after_seq is None:
+        after_seq = (log.agg(F.max("seq")).first()[0] or 0) // 2
+    state = work_folder(spark, "book", unique=True)
+    incremental.book_merge(spark, log.where(F.col("seq") <= after_seq), state)
+    return incremental.book_merge(spark, log, state)
 
 
 def revalue_on_quote(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,8 +298,13 @@ def market_values_last_tick(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_holding_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every current holding valued at its symbol's latest tick."""
-    ticks, positions = _valuation_inputs(spark, folder)
-    return valuation.current_holding_values(positions, ticks)
+    return valuation.current_holding_values(_book_positions(spark, folder), _ticks(spark, folder))
+
+
+def symbol_staleness(spark: SparkSession, folder: str, stale_seconds: float = 60) -> DataFrame:
+    """Age of every symbol's last tick (10 s windows) at each window end, and whether holders rely on it."""
+    ticks = _stored(spark, _ticks(spark, folder, 10), "staleness-ticks")
+    return staleness.symbol_staleness(ticks, _book_positions(spark, folder), 10, stale_seconds)
 
 
 def incremental_ticks(spark: SparkSession, folder: str) -> DataFrame:
