@@ -46,3 +46,14 @@ def test_continuous_jobs_start_from_the_command_line(spark, scratch_dir, monkeyp
     for job, output in (("valuation", "values"), ("conflation", "ticks")):
         streaming_cli.main([job, source, f"{scratch_dir}/{job}", "--until-done"])
         assert streaming_cli.jobs.slice_output(spark, f"{scratch_dir}/{job}/job", output).count() == 1
+
+
+def test_a_rerun_publishes_and_lands_nothing_twice(spark, scratch_dir):
+    message_log(spark, [(1, 0.0, "positions", "ann,AAA,2"), (2, 1.0, "quotes.AAA", "3")]).write.parquet(f"{scratch_dir}/message_log.parquet")
+    for _ in range(2):
+        values = queries.write_messages_query(spark, scratch_dir, f"{scratch_dir}/published")
+        assert [bytes(r.payload).decode()[:11] for r in values.collect()] == ["MarketValue"]
+        assert queries.read_messages_query(spark, scratch_dir, state_dir=f"{scratch_dir}/landed").count() == 2
+    assert queries.write_messages_query(spark, scratch_dir, f"{scratch_dir}/published", "1").count() == 2
+    message_log(spark, [(3, 2.0, "quotes.AAA", "4")]).write.mode("append").parquet(f"{scratch_dir}/message_log.parquet")
+    assert queries.read_messages_query(spark, scratch_dir, state_dir=f"{scratch_dir}/landed").count() == 3

@@ -31,6 +31,19 @@ def _bins(lo: Column, hi: Column, bin_seconds: float) -> Column:
     return F.explode(F.sequence(time_bucket(lo, bin_seconds), time_bucket(hi, bin_seconds)))
 
 
+def _holding_bins(ticks: DataFrame, positions: DataFrame, bin_seconds: float,
+                  bucket_seconds: float) -> DataFrame:
+    """Positions with each time bin they are in force in, between their symbol's first and last tick."""
+    iv = position_validity(positions, bucket_seconds)
+    ticking = ticks.groupBy("symbol").agg(F.min("window_end").alias("_first"), F.max("window_end").alias("_cap"))
+    upper = F.least(F.coalesce(F.col("valid_to"), F.col("_cap")), F.col("_cap"))
+    return (iv.join(ticking, "symbol")
+            .withColumn("_upper", upper)
+            .where((F.col("valid_from") < F.col("_upper")) & (F.col("_first") <= F.col("_upper")))
+            .select("owner", "symbol", "amount", "valid_from", "valid_to",
+                    _bins(F.greatest("valid_from", "_first"), F.col("_upper"), bin_seconds).alias("_bin")))
+
+
 def revalue_on_quote(ticks: DataFrame, positions: DataFrame,
                      bin_seconds: float = DEFAULT_BIN_SECONDS,
                      bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -40,14 +53,7 @@ def revalue_on_quote(ticks: DataFrame, positions: DataFrame,
     position with ``ts < e``, so at equal time a tick sees the old amount.
     Zero amounts still produce rows; a tick with no holder produces none.
     """
-    iv = position_validity(positions, bucket_seconds)
-    caps = ticks.groupBy("symbol").agg(F.max("window_end").alias("_cap"))
-    upper = F.least(F.coalesce(F.col("valid_to"), F.col("_cap")), F.col("_cap"))
-    spans = (iv.join(caps, "symbol")
-             .withColumn("_upper", upper)
-             .where(F.col("valid_from") < F.col("_upper"))
-             .select("owner", "symbol", "amount", "valid_from", "valid_to",
-                     _bins(F.col("valid_from"), F.col("_upper"), bin_seconds).alias("_bin")))
+    spans = _holding_bins(ticks, positions, bin_seconds, bucket_seconds)
     t = ticks.select("symbol", "window_end", "price", F.col("seq").alias("_tick_seq"),
                      time_bucket(F.col("window_end"), bin_seconds).alias("_bin"))
     joined = (spans.join(t, ["symbol", "_bin"])
@@ -65,13 +71,13 @@ def revalue_on_quote(ticks: DataFrame, positions: DataFrame,
 def _value_positions_at(tick_spans: DataFrame, positions: DataFrame,
                         bin_seconds: float) -> DataFrame:
     """Join positions to tick validity spans [start, next_start) of their symbol."""
-    caps = positions.groupBy("symbol").agg(F.max("ts").alias("_cap"))
+    caps = positions.groupBy("symbol").agg(F.min("ts").alias("_first"), F.max("ts").alias("_cap"))
     last_needed = F.least(F.col("_next") - F.expr("INTERVAL 1 MICROSECOND"), F.col("_cap"))
     spans = (tick_spans.join(caps, "symbol")
              .withColumn("_hi", last_needed)
-             .where(F.col("_start") <= F.col("_hi"))
+             .where((F.col("_start") <= F.col("_hi")) & (F.col("_first") <= F.col("_hi")))
              .select("symbol", "_start", "_next", "price",
-                     _bins(F.col("_start"), F.col("_hi"), bin_seconds).alias("_bin")))
+                     _bins(F.greatest("_start", "_first"), F.col("_hi"), bin_seconds).alias("_bin")))
     p = positions.select("seq", "ts", "owner", "symbol", "amount",
                          time_bucket(F.col("ts"), bin_seconds).alias("_bin"))
     joined = (p.join(spans, ["symbol", "_bin"])

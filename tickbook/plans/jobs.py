@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tickbook.functions.subjects import matches
 from tickbook.functions.text import (delivery_error_text, delivery_rate_text,
                                      market_value_text, quote_text)
-from tickbook.operators import conflate, counters, parse, render, routing, valuation
+from tickbook.operators import (balances, conflate, corrections, counters, parse, quality, render,
+                                routing, valuation)
 from tickbook.sources import lines as line_sources
 from tickbook.sources.messages import decoded_copies, read_messages
 from tickbook.session import work_folder
@@ -71,6 +72,35 @@ def valuation_inputs(log: DataFrame, width_seconds: float = VALUATION_SECONDS
     return write_table(ticks, f"{folder}/ticks"), write_table(positions, f"{folder}/positions")
 
 
+def owner_balances(log: DataFrame, window_seconds: float = balances.WINDOW_SECONDS) -> DataFrame:
+    """Each owner's total market value at the end of every window in which it changed."""
+    updates = valuation.market_values(*valuation_inputs(log))
+    folder = work_folder(log.sparkSession, "owner-balances", unique=True)
+    return balances.owner_balances(write_table(balances.last_values(updates, window_seconds), folder), window_seconds)
+
+
+def late_value_corrections(log: DataFrame, late_seconds: float = quality.DEFAULT_LATE_SECONDS,
+                           width_seconds: float = VALUATION_SECONDS) -> DataFrame:
+    """Market values to retract and to add because messages arrived late.
+
+    Compares the feed over the messages that were on time with the feed over
+    all messages, for the symbols that late messages are about.
+    """
+    folder = work_folder(log.sparkSession, "late-value-corrections", unique=True)
+    keys = write_table(read_messages(log).select("seq", "ts", "subject"), f"{folder}/keys")
+    late = write_table(quality.late_messages(keys, late_seconds).select("seq"), f"{folder}/late")
+    quotes, positions = corrections.touched_by(late, *_quotes_and_positions(log))
+    quotes, positions = write_table(quotes, f"{folder}/quotes"), write_table(positions, f"{folder}/positions")
+
+    def feed(name: str, quotes: DataFrame, positions: DataFrame) -> DataFrame:
+        ticks = write_table(conflate.conflate_quotes(quotes, width_seconds), f"{folder}/{name}-ticks")
+        return valuation.market_values(ticks, positions)
+
+    on_time = write_table(positions.join(late, "seq", "left_anti"), f"{folder}/live-positions")
+    return corrections.feed_changes(feed("live", quotes.join(late, "seq", "left_anti"), on_time),
+                                    feed("full", quotes, positions))
+
+
 def valuation_job(log: DataFrame, quote_scope: str = "per_symbol",
                   value_log: str | None = None, positions_out: str | None = None,
                   keep: int = VALUE_LOG_LIMIT, width_seconds: float = VALUATION_SECONDS,

@@ -103,9 +103,17 @@ def _midpoint(df: DataFrame) -> dt.datetime:
 
 # --- messages, routing, retention -------------------------------------------
 
-def read_messages_query(spark: SparkSession, folder: str, after_seq: int | None = None) -> DataFrame:
-    """Decoded messages, one per seq, optionally only those after a cursor."""
-    return read_messages(_log(spark, folder), after_seq=after_seq)
+def read_messages_query(spark: SparkSession, folder: str, after_seq: int | None = None,
+                        state_dir: str | None = None) -> DataFrame:
+    """Decoded messages, one per seq, optionally only those after ``after_seq``.
+
+    They are landed in ``state_dir`` with a durable cursor: a later call with
+    the same folder reads only newer messages and returns all landed so far.
+    """
+    log = _log(spark, folder)
+    if after_seq is not None:
+        log = log.where(F.col("seq") > after_seq)
+    return incremental.land_new_messages(spark, log, state_dir or work_folder(spark, "messages", unique=True))
 
 
 def filter_subject(spark: SparkSession, folder: str, pattern: str = "quotes.>") -> DataFrame:
@@ -301,6 +309,16 @@ def current_holding_values(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.current_holding_values(_book_positions(spark, folder), _ticks(spark, folder))
 
 
+def owner_balances(spark: SparkSession, folder: str, window_seconds: float = 10) -> DataFrame:
+    """Every owner's total market value through the session, per 10 s window with an update."""
+    return jobs.owner_balances(_log(spark, folder), window_seconds)
+
+
+def late_value_corrections(spark: SparkSession, folder: str, late_seconds: float = 60) -> DataFrame:
+    """Published market values that late messages made wrong or missing."""
+    return jobs.late_value_corrections(_log(spark, folder), late_seconds)
+
+
 def symbol_staleness(spark: SparkSession, folder: str, stale_seconds: float = 60) -> DataFrame:
     """Age of every symbol's last tick (10 s windows) at each window end, and whether holders rely on it."""
     ticks = _stored(spark, _ticks(spark, folder, 10), "staleness-ticks")
@@ -351,13 +369,14 @@ def format_throughput(spark: SparkSession, folder: str) -> DataFrame:
     return render.format_throughput(counters.throughput(_message_keys(spark, folder)))
 
 
-def write_messages_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Value texts as ``mvupdates`` messages, appended once to a message folder."""
-    from tickbook.sources.sinks import append_batch
+def write_messages_query(spark: SparkSession, folder: str, state_dir: str | None = None,
+                         batch_id: str = "0") -> DataFrame:
+    """Value texts published as ``mvupdates`` messages.
 
-    msgs = write_messages(format_market_values(spark, folder))
-    out = work_folder(spark, "value-messages", unique=True)
-    return spark.read.parquet(append_batch(msgs, out, "0"))
+    A rerun with the same ``state_dir`` and ``batch_id`` publishes nothing twice.
+    """
+    return incremental.publish_once(spark, write_messages(format_market_values(spark, folder)),
+                                    state_dir or work_folder(spark, "value-messages", unique=True), batch_id)
 
 
 # --- jobs ---------------------------------------------------------------------------
