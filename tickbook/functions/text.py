@@ -3,8 +3,8 @@
 Doubles render as Java's ``Double.toString`` does: the shortest decimal that
 reads back to the same double with at least one digit after the point, plain
 when 0.001 <= |x| < 10^7 and in ``E`` notation otherwise. Spark's
-double-to-string cast produces exactly that text, so rendering stays a JVM-side
-``concat``.
+double-to-string cast produces that text, except that Java before version 19
+gives some numbers in ``E`` notation too many digits; those are shortened here.
 """
 
 from __future__ import annotations
@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 
 def double_text(col: Column) -> Column:
-    """Shortest round-trip text of a double (``6.0``, ``1.0E7``, ``NaN``)."""
-    return col.cast("string")
+    """Shortest round-trip text of a double (``6.0``, ``2.0E23``, ``NaN``)."""
+    text = col.cast("string")
+    rounded = [F.format_string(f"%.{digits}E", col) for digits in (14, 15)]
+    shorter = [F.when(r.cast("double") == col, F.regexp_replace(r, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2"))
+               for r in rounded]
+    return F.when(text.contains("E"), F.coalesce(*shorter, text)).otherwise(text)
 
 
 def market_value_text(owner: Column, symbol: Column, amount: Column, value: Column) -> Column:

@@ -9,8 +9,10 @@ to a message limit.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.subjects import matches
@@ -59,6 +61,19 @@ def _limit_column(limits: Mapping[str, int], key: str):
     return expr
 
 
+def _newest_buckets(bucketed: DataFrame, key: str, limits: Mapping[str, int]) -> DataFrame:
+    """Each key's newest time buckets that reach its limit, with the room left for their rows."""
+    counts = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    newer = (Window.partitionBy(key).orderBy(F.col("_bucket").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    return (counts
+            .withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
+            .withColumn("_limit", _limit_column(limits, key))
+            .where(F.col("_limit").isNotNull() & (F.col("_newer") < F.col("_limit")))
+            .withColumn("_room", F.col("_limit") - F.col("_newer"))
+            .select(key, "_bucket", "_n", "_room"))
+
+
 def newest_per_key(df: DataFrame, key: str, limits: Mapping[str, int],
                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Rows of each ``key`` value among its ``limits[key]`` greatest ``(ts, seq)``.
@@ -69,15 +84,7 @@ def newest_per_key(df: DataFrame, key: str, limits: Mapping[str, int],
     missing from ``limits`` keep nothing.
     """
     b = df.withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds))
-    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    newer = (Window.partitionBy(key).orderBy(F.col("_bucket").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    plan = (counts
-            .withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
-            .withColumn("_limit", _limit_column(limits, key))
-            .where(F.col("_limit").isNotNull() & (F.col("_newer") < F.col("_limit")))
-            .withColumn("_room", F.col("_limit") - F.col("_newer"))
-            .select(key, "_bucket", "_n", "_room"))
+    plan = _newest_buckets(b, key, limits)
     tagged = b.join(plan, [key, "_bucket"])
     whole = tagged.where(F.col("_n") <= F.col("_room"))
     edge = tagged.where(F.col("_n") > F.col("_room"))
@@ -92,3 +99,21 @@ def retain_latest(routed: DataFrame, limits: Mapping[str, int] | None = None,
     """Routed messages each log keeps: its ``N`` newest by ``(ts, seq)``."""
     limits = dict(LOG_LIMITS if limits is None else limits)
     return newest_per_key(routed, "stream", limits, bucket_seconds).select(*routed.columns)
+
+
+def retained_since(log: DataFrame, limits: Mapping[str, int] | None = None,
+                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> Column:
+    """A condition on ``subject`` and ``ts`` that every message kept by :func:`retain_latest` meets.
+
+    Counts messages by ``seq``, ``ts`` and ``subject`` alone, so a job can find
+    where each log's newest messages begin before it reads any payload.
+    """
+    limits = dict(LOG_LIMITS if limits is None else limits)
+    keys = route_messages(log.select("seq", "ts", "subject").distinct())
+    newest = _newest_buckets(keys.withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds)), "stream", limits)
+    since = {r["stream"]: F.timestamp_micros(F.lit(r["since"] * int(bucket_seconds * 1_000_000)))
+             for r in newest.groupBy("stream").agg(F.min("_bucket").alias("since")).collect()}
+    if not since:
+        return F.lit(False)
+    stored = [matches(F.col("subject"), LOG_SUBJECTS[name]) & (F.col("ts") >= start) for name, start in since.items()]
+    return (F.col("ts") >= F.least(*since.values(), F.lit(None))) & reduce(or_, stored)

@@ -210,12 +210,17 @@ def delivery_report(outcomes: DataFrame, block: int = counters.DEFAULT_BLOCK) ->
     return rates.unionByName(errors)
 
 
+def newest_messages(log: DataFrame, limits: dict | None = None) -> DataFrame:
+    """The messages each log keeps, reading only payloads recent enough to be among them."""
+    recent = read_messages(log, where=routing.retained_since(log, limits))
+    return routing.retain_latest(routing.route_messages(recent), limits)
+
+
 def log_retention_job(log: DataFrame, output: str | None = None,
                       limits: dict | None = None) -> DataFrame:
     """Split the bus into the three logs and keep each log's newest messages.
 
     With ``output`` each log is written to its own ``stream=<LOG>`` partition.
     """
-    routed = routing.route_messages(read_messages(log))
-    kept = routing.retain_latest(routed, limits)
+    kept = newest_messages(log, limits)
     return write_table(kept, output, ["stream"]) if output else kept

@@ -131,7 +131,7 @@ def route_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def retain_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Per log, the newest messages up to its limit."""
-    return routing.retain_latest(routing.route_messages(_messages(spark, folder)))
+    return jobs.newest_messages(_log(spark, folder))
 
 
 def log_retention_job(spark: SparkSession, folder: str) -> DataFrame:
