@@ -50,7 +50,7 @@ class TurnParser:
             if not self.rest.startswith(START, at):
                 raise ValueError("a turn doesn't begin with its control string")
             role, line, text = self.rest[at + len(START):stop].partition("\n")
-            if not line or START in role or START in text or END in role:
+            if not line or any(control in part for control in (START, END) for part in (role, text)):
                 raise ValueError("a control string stands inside a turn")
             yield re.sub(r"\\[\\n]", lambda m: _DECODED[m[0]], unescape(role)), unescape(text), stop + len(END) + 1 - at
             at = stop + len(END) + 1
