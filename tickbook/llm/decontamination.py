@@ -5,8 +5,11 @@ the item's size that this shingle aligns gets a 64-bit SimHash of its words. A
 window without such a shingle can't be similar, so none is missed. Fingerprints
 are split into eight blocks: two that differ in up to fifteen bits differ in at
 most one bit of some block, so looking up each block and its one-bit neighbours
-finds every item within that radius. Candidates are then compared exactly, by
-the weighted share of the item's shingles that the window holds.
+finds every item within that radius. Fingerprints count all words alike, so an
+item may be similar by weight and still lie outside: the items that align a
+window are candidates whatever their fingerprints, unless the whole text holds
+too few of their shingles. Candidates are then compared exactly, by the weighted
+share of the item's shingles that the window holds.
 """
 
 from __future__ import annotations
@@ -93,13 +96,22 @@ def find_items(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray, sim
     at = np.repeat(hits, repeats)
     text = np.searchsorted(after, at, "right") - 1
     start = np.maximum(at - after[text] - index.positions[rows], 0)
-    windows = np.unique(np.stack([text, start, np.minimum(index.sizes[index.owners[rows]], counts[text] - start)], axis=1), axis=0)
+    owner = index.owners[rows]
+    windows, window = np.unique(np.stack([text, start, np.minimum(index.sizes[owner], counts[text] - start)], axis=1), axis=0, return_inverse=True)
+    # no window holds more of an item than the whole text does
+    once = np.unique(text * len(index.shingles) + rows, return_index=True)[1]
+    pairs, pair = np.unique(text * len(index.sizes) + owner, return_inverse=True)
+    held = np.bincount(pair[once], index.weights[rows[once]], len(pairs)) / index.total[pairs % len(index.sizes)]
+    possible = held[pair] >= similarity - 1e-9
+    aligned = np.unique(window.reshape(-1)[possible] * len(index.sizes) + owner[possible])
+    edges = np.searchsorted(aligned, np.arange(len(windows) + 1) * len(index.sizes))
     words, before = _word_hashes(data, offsets)
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    for t, s, n in windows.tolist():
+    for w, (t, s, n) in enumerate(windows.tolist()):
         fingerprint = simhash(words[before[t] + s:before[t] + s + n])
         near = np.unique(np.concatenate([index.near[k][fingerprint >> 8 * k & 255] for k in range(8)]))
         near = near[np.bitwise_count(index.prints[near] ^ np.uint64(fingerprint)) <= RADIUS]
+        near = np.union1d(near, aligned[edges[w]:edges[w + 1]] % len(index.sizes))
         if len(near):
             held = shingles[after[t] + s:after[t] + s + max(1, n - WORDS + 1)]
             for i in near.tolist():
