@@ -4,14 +4,16 @@ Known forms of secrets are found by pattern. Besides them, strings that follow
 words such as "password" or "token" are judged by how many bytes they add to a
 compressed copy of their surroundings, with the compressor primed by those
 surroundings and by the identifiers most common around such strings in the whole
-table. Ordinary words and identifiers add little; strings that don't compress are
-reported.
+table. Ordinary words and identifiers add little; strings that add about as much
+as random ones of their length and alphabet are reported.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string as ascii_
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +32,16 @@ _FORMS = {
     "hex": (re.compile(r"[0-9a-f]+"), 0, 16),
 }
 _SENSITIVE_WORDS = ("pass", "secret", "token", "key", "auth", "bearer", "credential", "signature")
-_SENSITIVE = re.compile(rf"({'|'.join(_SENSITIVE_WORDS)})[a-z_-]*[^A-Za-z0-9\n]{{1,8}}([A-Za-z0-9+/_=-]{{12,}})", re.ASCII | re.IGNORECASE)
+#: The string may begin on the next line, and goes on over the lines of a wrapped key. Public keys are no secrets.
+_SENSITIVE = re.compile(rf"(?<!BEGIN PUBLIC )(?<!BEGIN RSA PUBLIC )({'|'.join(_SENSITIVE_WORDS)})[a-z_-]*[^A-Za-z0-9]{{1,8}}"
+                        r"([A-Za-z0-9+/_=-]{12,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n\x20*[A-Za-z0-9+/=]+)*)", re.ASCII | re.IGNORECASE)
 _HEX = np.zeros(256, np.uint8)
 _HEX[48:58] = _HEX[97:103] = 1
 
-#: Added bytes per character from which a string counts as novel.
+#: Added bytes per character from which a string counts as novel, as a share of what a random string adds if that is less than one.
 NOVELTY = 0.9
+_ALPHABETS = (ascii_.digits, ascii_.ascii_lowercase, ascii_.ascii_uppercase)
+_HEX_ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF")
 CONTEXT_CHARS = 200
 IDENTIFIERS = 2000
 
@@ -55,7 +61,7 @@ def candidates(text: str) -> list[tuple[str, int, int, str, str]]:
     spans = known_spans(text)
     covered = [(a, b) for _, a, b in spans]
     for m in _SENSITIVE.finditer(text):
-        if not any(a < m.end(2) and m.start(2) < b for a, b in covered):
+        if not any(a <= m.start(2) and m.end(2) <= b for a, b in covered):
             spans.append((NOVEL, m.start(2), m.end(2)))
     return [(kind, a, b, text[a:b], text[max(0, a - CONTEXT_CHARS):a] + "\n" + text[b:b + CONTEXT_CHARS]) for kind, a, b in spans]
 
@@ -100,6 +106,15 @@ def novelty(string: str, around: str, identifiers: bytes) -> float:
     return (len(compress(context + value)) - len(compress(context))) / len(value)
 
 
+def random_novelty(string: str, around: str, identifiers: bytes) -> float:
+    """The least novelty of some random strings with the length and alphabet of ``string``."""
+    used = set(string)
+    alphabet = next((a for a in _HEX_ALPHABETS if used <= set(a)), None) or "".join(
+        [*(a for a in _ALPHABETS if used & set(a)), *sorted(used.difference(*_ALPHABETS) - set("=\r\n\x20"))]) or string
+    rng = random.Random(len(string))
+    return min(novelty("".join(rng.choices(alphabet, k=len(string))), around, identifiers) for _ in range(3))
+
+
 def _judge(identifiers: bytes, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +123,7 @@ def _judge(identifiers: bytes, least: float):
                 spans = []
                 for kind, a, b, string, around in zip(r["kinds"], r["starts"], r["ends"], r["found"], r["around"], strict=True):
                     new = novelty(string, around, identifiers)
-                    if kind != NOVEL or new >= least:
+                    if kind != NOVEL or new >= least or new >= least * random_novelty(string, around, identifiers):
                         spans.append((a, (*KINDS, NOVEL).index(kind), f"{kind}:{a}:{b}", new))
                 spans.sort()
                 base = [s for s in spans if s[1] < len(KINDS)]
