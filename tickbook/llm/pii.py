@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from tickbook.llm import boosting
 
-#: Known forms in the order in which spans with one start are listed.
+#: Known forms in the order in which spans with one start are listed. Repeated groups are possessive, as Java matches others by
+#: recursion, and runs are tried from their first character only, so that long texts of digits need neither stack nor time.
 FORMS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)++",
+    "ip": r"(?:\G|(?<![0-9]))[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Generators of further candidates: spelled-out e-mail addresses, and long numbers with any separators.
 GENERATORS = {
-    "address": r"[A-Za-z0-9._%+-]+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]+)+",
+    "address": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]+)++",
     "number": r"[+(]?[0-9][0-9\x20().-]{5,}[0-9]",
 }
 KINDS = [*FORMS, *GENERATORS]
