@@ -25,16 +25,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that share an id, or have none, can't be told apart by it: of those,
-    exact copies go.
+    Ids may be shared or missing, so rows are told apart by a key made of id and
+    text, which is the same whenever a task runs again. Only exact copies share
+    it, and one of them is kept.
     """
-    groups = store(ngram_join.near_duplicate_groups(docs), "near-duplicates")
-    docs = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    shared = groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared_id"))
-    if shared.isEmpty():
-        return docs
-    same = F.col("doc_id").eqNullSafe(F.col("shared_id"))
-    return docs.join(shared, same, "left_anti").unionByName(docs.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    key = F.xxhash64("doc_id", "text")
+    groups = store(ngram_join.near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id"), "near-duplicates")
+    ids = docs.select(key.alias("row_key"), F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key.alias("row_key")).alias("place")).distinct()
+    kept = groups.distinct().join(ids, "row_key").groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.row_key").alias("row_key"))
+    docs_kept = docs.withColumn("row_key", key).join(kept, "row_key", "left_semi")
+    copied = groups.groupBy("row_key").count().where("count > 1").select("row_key")
+    if copied.isEmpty():
+        return docs_kept.select(docs.columns)
+    return docs_kept.join(copied, "row_key", "left_anti").unionByName(
+        docs_kept.join(copied, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
