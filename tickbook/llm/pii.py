@@ -3,7 +3,8 @@
 Patterns with high recall propose spans that may overlap. E-mail and IP
 addresses, payment cards and phone numbers of known form count as they are.
 Further candidates are scored by gradient-boosted trees on their format and
-context. The trees learn from all candidates of known form in the table, which
+context, and so are the shorter spans between groups of digits inside a longer
+run, such as a card number before its expiry date. The trees learn from all candidates of known form in the table, which
 the forms' own rules (digit counts, check digits, ranges) label, and a threshold
 calibrated on a part kept out of training selects what is redacted. Everything
 runs as DataFrame expressions.
@@ -11,6 +12,8 @@ runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +34,23 @@ GENERATORS = {
     "number": r"[+(]?[0-9][0-9\x20().-]{5,}[0-9]",
 }
 KINDS = [*FORMS, *GENERATORS]
+#: Where a group of digits begins inside a run.
+_GROUP = r"(?<=[0-9\x20).-])(?=[+(][0-9])|(?<=[\x20).-])(?=[0-9])"
+#: Numbers that may begin there and end with a group: cards in the groups in which they are printed, and phone numbers with the usual numbers of digits first.
+_PARTS = [("card", r"^([0-9]{14,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5})(?![0-9])"),
+          ("card", r"^([0-9]{4}(?:[\x20-][0-9]{4}){3}[\x20-][0-9]{3})(?![0-9])"),
+          *(("phone", rf"^(\+[0-9](?:[\x20().-]*[0-9]){{{n - 1}}})(?![0-9])") for n in (11, 12, 10, 13, 14, 15)),
+          ("local", r"^(\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4})(?![0-9])")]
+_MOST_DIGITS = 19
 PRECISION = 0.95
 _CUE = r"(tel|phone|call|mobile|fax|contact|mail|write|card|account|number|passport)[^a-z0-9]*$"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -60,8 +76,8 @@ def _valid(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
-def _features(text: Column, before: Column, after: Column) -> list[Column]:
-    """Format and context of a candidate as small integers."""
+def _features(text: Column, before: Column, after: Column, inside: Column) -> list[Column]:
+    """Format and context of a candidate as small integers; ``inside`` tells how much longer its run is."""
     n = F.length(_digits(text))
     marks = F.length(F.regexp_replace(text, "[A-Za-z0-9]", ""))
     return [
@@ -70,10 +86,11 @@ def _features(text: Column, before: Column, after: Column) -> list[Column]:
         text.rlike("@|[(\\[]at[)\\]]").cast("int"),
         F.lower(before).rlike(_CUE).cast("int"),
         (before.rlike("[A-Za-z0-9]$") | after.rlike("^[A-Za-z0-9]")).cast("int"),
+        inside,
     ]
 
 
-_WITHIN = ["digits", "marks", "mail", "cue", "attached"]
+_WITHIN = ["digits", "marks", "mail", "cue", "attached", "inside"]
 
 
 def _matches(kind: str, text: Column) -> Column:
@@ -86,6 +103,24 @@ def _matches(kind: str, text: Column) -> Column:
         lambda m, after: F.struct(m["text"].alias("text"), m["gap"].alias("gap"), m["before"].alias("before"), after.alias("after"))), lambda m: m["text"].isNotNull())
 
 
+def _groups(run: Column) -> Column:
+    """The groups of digits of a run, each with the marks after it and the numbers that begin there and are shorter than the run."""
+    def numbers(b: Column, i: Column) -> Column:
+        def found(ahead: Column) -> Column:
+            options = F.filter(F.array(*(F.struct(F.lit(form).alias("form"), F.regexp_extract(ahead, pattern, 1).alias("text")) for form, pattern in _PARTS)),
+                               lambda o: (o["text"] != "") & (F.length(o["text"]) < b["size"]))
+            return F.transform(options, lambda o: F.struct(
+                o["form"].alias("form"), o["text"].alias("text"), F.when(i == 0, run["before"]).otherwise(F.get(b["groups"], i - 1)).alias("before"),
+                F.coalesce(F.nullif(F.substr(ahead, F.length(o["text"]) + 1, F.lit(1)), F.lit("")), run["after"]).alias("after"),
+                F.when(b["digits"] - F.length(_digits(o["text"])) <= _MOST_DIGITS, 1).otherwise(2).alias("inside"),
+                F.when(o["form"] == "card", _let(_digits(o["text"]), _check_digit_holds)).otherwise(True).alias("valid")))
+
+        return _let(F.array_join(F.slice(b["groups"], i + 1, F.lit(_MOST_DIGITS)), ""), found)
+
+    parts = F.struct(F.split(run["text"], _GROUP, -1).alias("groups"), F.length(run["text"]).alias("size"), F.length(_digits(run["text"])).alias("digits"))
+    return _let(parts, lambda b: F.transform(b["groups"], lambda g, i: F.struct(g.alias("text"), numbers(b, i).alias("numbers"))))
+
+
 def _may_hold(text: Column) -> Column:
     return text.rlike("[0-9@]") | text.contains("(at)") | text.contains("[at]")
 
@@ -94,13 +129,20 @@ def train(docs: DataFrame, precision: float = PRECISION) -> boosting.BoostedTree
     """Fit the trees to all candidates of ``docs`` that have a known form."""
     counts = None
     texts = docs.select("text").where(_may_hold(F.col("text")))
-    found = texts.select(F.pmod(F.xxhash64("text"), F.lit(4)).alias("fold"), F.explode(F.concat(*(_matches(kind, F.col("text")) for kind in GENERATORS))).alias("m"))
+
+    def candidate(m: Column, inside: Column) -> Column:
+        return F.struct(*(m[c].alias(c) for c in ("text", "before", "after")), inside.alias("inside"))
+
+    runs = _matches("number", F.col("text"))
+    shorter = F.flatten(F.transform(runs, lambda m: F.flatten(F.transform(_groups(m), lambda g: F.transform(F.filter(g["numbers"], lambda o: o["form"] != "local"), lambda o: candidate(o, o["inside"]))))))
+    whole = F.transform(F.concat(_matches("address", F.col("text")), runs), lambda m: candidate(m, F.lit(0)))
+    found = texts.select(F.pmod(F.xxhash64("text"), F.lit(4)).alias("fold"), F.explode(F.concat(whole, shorter)).alias("m"))
     known = F.lit(False)
     valid = F.lit(False)
     for kind, pattern in FORMS.items():
         has_form = F.col("m.text").rlike(f"^(?:{pattern})$")
         known, valid = known | has_form, valid | (has_form & _valid(kind, F.col("m.text")))
-    counts = (found.where(known).select("fold", valid.alias("valid"), *(f.alias(n) for f, n in zip(_features(*(F.col(f"m.{c}") for c in ("text", "before", "after"))), _WITHIN, strict=True)))
+    counts = (found.where(known).select("fold", valid.alias("valid"), *(f.alias(n) for f, n in zip(_features(*(F.col(f"m.{c}") for c in ("text", "before", "after", "inside"))), _WITHIN, strict=True)))
               .groupBy(*_WITHIN).agg(*(F.count_if((F.col("valid") == good) & ((F.col("fold") == 0) == check)).alias(f"n{good}{check}") for check in (False, True) for good in (True, False)))
               .orderBy(*_WITHIN).collect())
     table = np.array([list(r) for r in counts], np.int64).reshape(-1, len(_WITHIN) + 4)
@@ -112,7 +154,48 @@ def _selected(kind: str, match: Column, model: boosting.BoostedTrees) -> Column:
         return _valid(kind, match["text"])
     if not model.trees or model.accept_from == float("inf"):
         return F.lit(False)
-    return boosting.score(model, _features(match["text"], match["before"], match["after"])) >= model.accept_from
+    return _accepted(match, F.lit(0), model)
+
+
+def _accepted(match: Column, inside: Column, model: boosting.BoostedTrees) -> Column:
+    return _let(F.array(*_features(match["text"], match["before"], match["after"], inside)),
+                lambda f: boosting.score(model, [F.get(f, F.lit(k)) for k in range(len(_WITHIN))])) >= model.accept_from
+
+
+def _spans(run: Column, model: boosting.BoostedTrees) -> Column:
+    """A run of digits cut into pieces (text, span), where ``span`` characters from the piece's start on are personal data."""
+    whole = F.array(F.struct(run["text"].alias("text"), F.length(run["text"]).alias("span")))
+    if not model.trees or model.accept_from == float("inf"):
+        return F.transform(whole, lambda p: F.struct(p["text"].alias("text"), F.lit(0).alias("span")))
+
+    def first(g: Column) -> Column:
+        return F.get(F.filter(g["numbers"], lambda o: o["valid"] & _accepted(o, o["inside"], model)), F.lit(0))
+
+    chosen = F.transform(_groups(run), lambda g: _let(first(g), lambda o: F.struct(
+        g["text"].alias("text"), F.coalesce(F.length(o["text"]), F.lit(0)).alias("span"), F.coalesce(o["form"] != "local", F.lit(False)).alias("known"))))
+    # a part of known form is more exact than the run; the run is more than a local number in it
+    return _let(chosen, lambda c: F.when(~F.exists(c, lambda p: p["known"]) & _selected("number", run, model), whole)
+                .otherwise(F.transform(c, lambda p: F.struct(p["text"].alias("text"), p["span"].alias("span")))))
+
+
+def _redacted(pieces: Column) -> Column:
+    """The text of a run with its personal data replaced."""
+    def piece(b: Column, p: Column, i: Column) -> Column:
+        first = F.greatest(i - _MOST_DIGITS, F.lit(0))
+        earlier = F.slice(b, first + 1, i - first)
+        reach = F.aggregate(earlier, F.lit(0), lambda left, q: F.greatest(left, q["span"], F.lit(0)) - F.length(q["text"]))
+        return _let(F.greatest(reach, F.lit(0)), lambda left: F.concat(
+            F.when((left == 0) & (p["span"] > 0), "[NUMBER]").otherwise(""), F.substr(p["text"], F.greatest(left, p["span"]) + 1)))
+
+    return _let(pieces, lambda b: F.array_join(F.transform(b, lambda p, i: piece(b, p, i)), ""))
+
+
+def _replaced(text: Column, kind: str, model: boosting.BoostedTrees, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with the selected matches of a kind replaced by their marks."""
+    pattern = {**FORMS, **GENERATORS}[kind]
+    kept = F.transform(_matches(kind, text), lambda m: _redacted(_spans(m, model)) if kind == "number" else F.when(_selected(kind, m, model), mark(m)).otherwise(m["text"]))
+    joined = F.array_join(F.zip_with(F.split(text, pattern, -1), kept, lambda piece, m: F.concat(piece, F.coalesce(m, F.lit("")))), "")
+    return F.when(_may_hold(text) & text.rlike(pattern), joined).otherwise(text)
 
 
 def find_personal_data(docs: DataFrame, model: boosting.BoostedTrees | None = None) -> DataFrame:
@@ -122,27 +205,38 @@ def find_personal_data(docs: DataFrame, model: boosting.BoostedTrees | None = No
     ``n_card`` and ``n_phone`` of known forms; ``base_sha256`` of their spans;
     and ``spans``, all spans as ``kind:start:end`` in code points, by start and
     kind, joined by commas. Further spans are of kind ``address`` or ``number``
-    and don't overlap those of known form. Null and empty texts have none;
+    and don't overlap those of known form; a ``number`` may be a part of a longer
+    run of digits. Null and empty texts have none;
     repeated rows are searched one by one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     model = model or train(docs)
-    none = F.lit(None).cast("array<struct<kind:int,at:int,gap:int,size:int,chosen:boolean>>")
+    none = F.lit(None).cast("array<struct<kind:int,at:int,gap:int,size:int,span:int,chosen:boolean>>")
+    docs = docs.withColumn("rest", F.col("text"))
+    for kind in FORMS:
+        docs = docs.withColumn("rest", _replaced(F.col("rest"), kind, model, lambda m: F.repeat(F.lit("|"), F.length(m["text"]))))
 
     def listed(k: int, kind: str) -> Column:
+        if kind == "number":
+            pieces = F.flatten(F.transform(_matches(kind, F.col("rest")), lambda m: F.transform(_spans(m, model), lambda p, i: F.struct(
+                F.when(i == 0, m["gap"]).otherwise(0).alias("gap"), F.length(p["text"]).alias("size"), p["span"].alias("span")))))
+            return F.transform(pieces, lambda p, i: F.struct(F.lit(k).alias("kind"), i.alias("at"), p["gap"].alias("gap"), p["size"].alias("size"), p["span"].alias("span"), (p["span"] > 0).alias("chosen")))
         return F.transform(_matches(kind, F.col("text")), lambda m, i: F.struct(
-            F.lit(k).alias("kind"), i.alias("at"), m["gap"].alias("gap"), F.length(m["text"]).alias("size"), F.coalesce(_selected(kind, m, model), F.lit(False)).alias("chosen")))
+            F.lit(k).alias("kind"), i.alias("at"), m["gap"].alias("gap"), F.length(m["text"]).alias("size"), F.length(m["text"]).alias("span"), F.coalesce(_selected(kind, m, model), F.lit(False)).alias("chosen")))
 
     matches = F.when(_may_hold(F.col("text")), F.concat(*(listed(k, kind) for k, kind in enumerate(KINDS)))).otherwise(none)
     rows = docs.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", F.explode_outer(matches).alias("m")).select("row", "doc_id", "m.*")
     so_far = Window.partitionBy("row", "kind").orderBy("at")
-    rows = rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far)).withColumn("start", F.col("end") - F.col("size"))
+    rows = rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far)).withColumn("start", F.col("end") - F.col("size")).withColumn("end", F.col("start") + F.col("span"))
     rows = rows.withColumn("base", F.col("chosen") & (F.col("kind") < len(FORMS)))
     in_text = Window.partitionBy("row").orderBy("start")
     last_end = F.max(F.when(F.col("base"), F.col("end"))).over(in_text.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     next_start = F.min(F.when(F.col("base"), F.col("start"))).over(in_text.rangeBetween(Window.currentRow, Window.unboundedFollowing))
     free = (F.coalesce(last_end, F.lit(-1)) <= F.col("start")) & (F.coalesce(next_start, F.col("end")) >= F.col("end"))
-    rows = rows.withColumn("chosen", F.col("chosen") & (F.col("base") | free))
+    # a number inside another is no further one
+    around = F.max(F.when(F.col("chosen") & (F.col("kind") == KINDS.index("number")), F.col("end"))).over(in_text.rangeBetween(Window.unboundedPreceding, -1))
+    inner = (F.col("kind") == KINDS.index("number")) & (F.coalesce(around, F.lit(-1)) >= F.col("end"))
+    rows = rows.withColumn("chosen", F.col("chosen") & (F.col("base") | (free & ~inner)))
     label = F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1), "start", "end")
     span = F.struct("start", "kind", label.alias("label"))
     texts = rows.groupBy("row", "doc_id").agg(
@@ -158,13 +252,7 @@ def redact_personal_data(docs: DataFrame, model: boosting.BoostedTrees | None =
     """
     model = model or train(docs)
 
-    def replaced(kind: str, pattern: str) -> Column:
-        text = F.col("text")
-        kept = F.transform(_matches(kind, text), lambda m: F.when(_selected(kind, m, model), F.lit(f"[{kind.upper()}]")).otherwise(m["text"]))
-        joined = F.array_join(F.zip_with(F.split(text, pattern, -1), kept, lambda piece, m: F.concat(piece, F.coalesce(m, F.lit("")))), "")
-        return F.when(_may_hold(text) & text.rlike(pattern), joined).otherwise(text)
-
-    for kind, pattern in {**FORMS, **GENERATORS}.items():
+    for kind in KINDS:
         if kind in FORMS or model.accept_from < float("inf"):
-            docs = docs.withColumn("text", replaced(kind, pattern))
+            docs = docs.withColumn("text", _replaced(F.col("text"), kind, model, lambda m, kind=kind: F.lit(f"[{kind.upper()}]")))
     return docs
