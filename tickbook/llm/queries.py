@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm import decontamination, language, ngram_join, packing, pii, quality, secrets
+from tickbook.llm import decontamination, filter_audit, language, lexical_search, ngram_join, packing, pieces, pii, quality, secrets
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +55,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Languages of all documents, learned from two thirds of the labelled ones."""
     return language.identify_languages(read(spark, folder, "documents"), id_remainder(3) == 1)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they may run."""
+    outcomes = filter_audit.filter_outcomes(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return filter_audit.audit_filters(outcomes, filter_audit.TEXT_FILTERS)
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents' piece ids and of the texts read back from them; the model lies in ``$TOKENIZER_DIR``."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
