@@ -76,13 +76,11 @@ def test_no_corrections_without_late_messages(spark):
     assert jobs.late_value_corrections(message_log(spark, _random_log(6))).count() == 0
 
 
-def test_old_holdings_cost_no_more_than_new_ones(spark):
+@pytest.mark.parametrize("times, blocks", [([0, 120], 1), ([119, 120], 1), (range(21, 121), 2)])
+def test_a_holding_costs_ticks_and_not_time(spark, times, blocks):
     day = 86_400
-    quotes = [(i, 120 * day + i * 30.0, "quotes.AAA", "5") for i in range(1, 20)]
-
-    def held_since(seconds):
-        msgs = read_messages(message_log(spark, [*quotes, (99, seconds, "positions", "ann,AAA,2")]))
-        ticks, positions = conflate.conflate_quotes(parse.parse_quotes(msgs)), parse.parse_positions(msgs)
-        return valuation._holding_bins(ticks, positions, 60, 60).count(), valuation.revalue_on_quote(ticks, positions).count()
-
-    assert held_since(0.0) == held_since(120 * day + 30.5) == (10, 19)
+    quotes = [(i, t * day + 5, "quotes.AAA", "5") for i, t in enumerate(times, 2)]
+    msgs = read_messages(message_log(spark, [(1, 0, "positions", "ann,AAA,2"), *quotes]))
+    ticks, positions = conflate.conflate_quotes(parse.parse_quotes(msgs)), parse.parse_positions(msgs)
+    assert valuation._holding_blocks(valuation._among_ticks(ticks, positions, 60), 60).count() == blocks
+    assert valuation.revalue_on_quote(ticks, positions).count() == len(quotes)

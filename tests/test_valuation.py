@@ -55,12 +55,11 @@ def test_ticks(scenario):
     assert ticks == {("AAA", 1.0, 6.0), ("BBB", 1.0, 20.0), ("AAA", 2.0, 7.0), ("AAA", 4.0, 7.0)}
 
 
-@pytest.mark.parametrize("bin_seconds", [0.5, 1, 60])
-def test_scenario_per_symbol(scenario, bin_seconds):
+@pytest.mark.parametrize("bucket_seconds", [0.5, 1, 60])
+def test_scenario_per_symbol(scenario, bucket_seconds):
     quotes, positions = scenario
     ticks = conflate.conflate_quotes(quotes)
-    got = valuation.market_values(ticks, positions, "per_symbol", bin_seconds=bin_seconds,
-                                  bucket_seconds=bin_seconds)
+    got = valuation.market_values(ticks, positions, "per_symbol", bucket_seconds=bucket_seconds)
     assert _rows(got) == EXPECTED_BOTH | PER_SYMBOL_ONLY
     assert got.count() == len(EXPECTED_BOTH | PER_SYMBOL_ONLY)
 

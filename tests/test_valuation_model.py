@@ -65,8 +65,7 @@ def test_matches_event_model(spark, generated, scope, rnd):
             log_rows.append((seq, t, "positions", f"{ev[4]},{ev[2]},{ev[3]}"))
     msgs = read_messages(message_log(spark, log_rows))
     ticks = conflate.conflate_quotes(parse.parse_quotes(msgs), WIDTH)
-    got = valuation.market_values(ticks, parse.parse_positions(msgs), scope,
-                                  bin_seconds=0.5, bucket_seconds=0.75)
+    got = valuation.market_values(ticks, parse.parse_positions(msgs), scope, bucket_seconds=0.75)
     actual = sorted((r.trigger, r.owner, r.symbol, r.amount, r.value,
                      round((r.ts - at(0)).total_seconds(), 6), r.seq) for r in got.collect())
     assert actual == _model(rows, scope)

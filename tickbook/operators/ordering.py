@@ -51,19 +51,20 @@ def number_in_order(df: DataFrame, keys: Sequence[str], name: str = "idx",
             .drop("_bucket", "_rn", "_offset"))
 
 
-def with_next_ts(df: DataFrame, keys: Sequence[str], name: str = "next_ts",
-                 bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``name``: the ``ts`` of the next row of the same ``keys`` in ``(ts, seq)`` order.
-
-    Null for the last row of a key. Within a bucket this is ``lead(ts)``; the
-    last row of a bucket takes the first ``ts`` of the key's next non-empty
-    bucket. Key columns must be non-null.
+def with_next(df: DataFrame, keys: Sequence[str], column: str, name: str,
+              bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``name``: ``column`` of the next row of the same ``keys`` in ``(ts, seq)`` order.
+
+    ``column`` must be non-null and never fall in that order, as ``ts`` itself or
+    a running count. Null for the last row of a key. Within a bucket this is
+    ``lead``; the last row of a bucket takes the first value of the key's next
+    non-empty bucket. Key columns must be non-null.
     """
     keys = list(keys)
     b = df.withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds))
     within = Window.partitionBy(*keys, "_bucket").orderBy("ts", "seq")
-    led = b.withColumn("_lead", F.lead("ts").over(within))
-    firsts = b.groupBy(*keys, "_bucket").agg(F.min("ts").alias("_first"))
+    led = b.withColumn("_lead", F.lead(column).over(within))
+    firsts = b.groupBy(*keys, "_bucket").agg(F.min(column).alias("_first"))
     following = _window(keys).orderBy("_bucket")
     carry = firsts.select(*keys, "_bucket", F.lead("_first").over(following).alias("_carry"))
     return (led.join(carry, [*keys, "_bucket"])

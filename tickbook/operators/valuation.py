@@ -6,124 +6,123 @@ and infinities propagate):
 * a tick revalues every current holder of its symbol, at the tick's window end;
 * an arriving position is valued at the latest earlier tick of its symbol.
 
-Both are temporal joins on ``symbol``. Validity intervals on one side are
-exploded into coarse time bins so the join key is ``(symbol, bin)``: a hot
-symbol is spread over many join partitions, a superseded position is only
-compared with ticks near its own interval, and adaptive execution may still
-broadcast the small side or split a skewed partition at run time.
+Both follow from the place of each position among its symbol's ticks. A position
+is in force for a run of consecutive ticks, however much time lies between them,
+and meets them in blocks of numbered ticks: what a join compares depends on the
+number of ticks, never on the clock. A hot symbol is spread over its blocks, and
+adaptive execution may still broadcast a small side or split a skewed partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbook.operators.book import position_book, position_validity
+from tickbook.operators.book import position_book
 from tickbook.operators.conflate import last_tick_per_window, latest_quotes
-from tickbook.operators.ordering import DEFAULT_BUCKET_SECONDS, time_bucket, with_next_ts
+from tickbook.operators.ordering import number_in_order, time_bucket, with_next
 
-DEFAULT_BIN_SECONDS = 60
+BLOCK_TICKS = 64
+#: A bucket of the busiest symbol has to fit a task's sort, which may spill.
+BUCKET_SECONDS = 600
 VALUE_COLUMNS = ["owner", "symbol", "amount", "value", "ts", "seq", "trigger"]
 FEED_COLUMNS = ["trigger", "owner", "symbol", "amount", "value", "ts", "seq"]
 
 
-def _bins(lo: Column, hi: Column, bin_seconds: float) -> Column:
-    return F.explode(F.sequence(time_bucket(lo, bin_seconds), time_bucket(hi, bin_seconds)))
+def _among_ticks(ticks: DataFrame, positions: DataFrame, bucket_seconds: float) -> DataFrame:
+    """Positions with the ticks of their symbol up to their time, a tick at equal time included.
 
-
-def _holding_bins(ticks: DataFrame, positions: DataFrame, bin_seconds: float,
-                  bucket_seconds: float) -> DataFrame:
-    """Positions with each time bin they are in force in, between their symbol's first and last tick."""
-    iv = position_validity(positions, bucket_seconds)
-    ticking = ticks.groupBy("symbol").agg(F.min("window_end").alias("_first"), F.max("window_end").alias("_cap"))
-    upper = F.least(F.coalesce(F.col("valid_to"), F.col("_cap")), F.col("_cap"))
-    return (iv.join(ticking, "symbol")
-            .withColumn("_upper", upper)
-            .where((F.col("valid_from") < F.col("_upper")) & (F.col("_first") <= F.col("_upper")))
-            .select("owner", "symbol", "amount", "valid_from", "valid_to",
-                    _bins(F.greatest("valid_from", "_first"), F.col("_upper"), bin_seconds).alias("_bin")))
+    Adds ``passed`` (number of these ticks), ``tick`` (the last one, null if
+    there is none) and ``total`` (number of all the symbol's ticks). Events are
+    put in order within ``(symbol, bucket)``; earlier buckets add their sums.
+    """
+    event = F.struct("window_end", "seq", "price")
+    events = (ticks.select("symbol", F.col("window_end").alias("ts"), event.alias("_tick"))
+              .unionByName(positions.select("symbol", "ts", "seq", "owner", "amount"), allowMissingColumns=True)
+              .withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds)))
+    buckets = events.groupBy("symbol", "_bucket").agg(F.count("_tick").alias("_n"), F.max("_tick").alias("_latest"))
+    symbol = Window.partitionBy("symbol")
+    before = symbol.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("symbol", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                             F.max("_latest").over(before).alias("_carried"), F.sum("_n").over(symbol).alias("total"))
+    so_far = Window.partitionBy("symbol", "_bucket").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("_n", F.count("_tick").over(so_far)).withColumn("_latest", F.max("_tick").over(so_far))
+            .where("_tick is null").join(buckets, ["symbol", "_bucket"])
+            .select("seq", "ts", "owner", "symbol", "amount", (F.col("_before") + F.col("_n")).alias("passed"),
+                    F.coalesce("_latest", "_carried").alias("tick"), "total"))
+
+
+def _holding_blocks(placed: DataFrame, bucket_seconds: float) -> DataFrame:
+    """A row for each position and block of ticks that meets it in force.
+
+    The position is in force from tick ``passed`` to before tick ``until``,
+    counted from 0. One that is replaced before the next tick has no row.
+    """
+    followed = with_next(placed.select("seq", "ts", "owner", "symbol", "amount", "passed", "total"),
+                         ["owner", "symbol"], "passed", "_next", bucket_seconds)
+    block = F.expr(f"sequence(passed div {BLOCK_TICKS}, (until - 1) div {BLOCK_TICKS})")
+    return (followed.withColumn("until", F.coalesce("_next", "total")).where("passed < until")
+            .select("owner", "symbol", "amount", "passed", "until", F.explode(block).alias("_block")))
 
 
 def revalue_on_quote(ticks: DataFrame, positions: DataFrame,
-                     bin_seconds: float = DEFAULT_BIN_SECONDS,
-                     bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """For every tick, one value per current holder of the tick's symbol.
 
     The position in force at a tick ending at ``e`` is the pair's latest
     position with ``ts < e``, so at equal time a tick sees the old amount.
     Zero amounts still produce rows; a tick with no holder produces none.
     """
-    spans = _holding_bins(ticks, positions, bin_seconds, bucket_seconds)
-    t = ticks.select("symbol", "window_end", "price", F.col("seq").alias("_tick_seq"),
-                     time_bucket(F.col("window_end"), bin_seconds).alias("_bin"))
-    joined = (spans.join(t, ["symbol", "_bin"])
-              .where((F.col("valid_from") < F.col("window_end"))
-                     & (F.col("valid_to").isNull() | (F.col("window_end") <= F.col("valid_to")))))
+    held = _holding_blocks(_among_ticks(ticks, positions, bucket_seconds), bucket_seconds)
+    numbered = number_in_order(ticks.select("symbol", F.col("window_end").alias("ts"), "seq", "price"),
+                               ["symbol"], "_number", bucket_seconds)
+    numbered = (numbered.withColumn("_number", F.col("_number") - 1)
+                .withColumn("_block", F.expr(f"_number div {BLOCK_TICKS}")))
+    joined = held.join(numbered, ["symbol", "_block"]).where("passed <= _number and _number < until")
     return joined.select(
         "owner", "symbol", "amount",
         (F.col("amount") * F.col("price")).alias("value"),
-        F.col("window_end").alias("ts"),
-        F.col("_tick_seq").alias("seq"),
+        "ts", "seq",
         F.lit("quote").alias("trigger"),
     )
 
 
-def _value_positions_at(tick_spans: DataFrame, positions: DataFrame,
-                        bin_seconds: float) -> DataFrame:
-    """Join positions to tick validity spans [start, next_start) of their symbol."""
-    caps = positions.groupBy("symbol").agg(F.min("ts").alias("_first"), F.max("ts").alias("_cap"))
-    last_needed = F.least(F.col("_next") - F.expr("INTERVAL 1 MICROSECOND"), F.col("_cap"))
-    spans = (tick_spans.join(caps, "symbol")
-             .withColumn("_hi", last_needed)
-             .where((F.col("_start") <= F.col("_hi")) & (F.col("_first") <= F.col("_hi")))
-             .select("symbol", "_start", "_next", "price",
-                     _bins(F.greatest("_start", "_first"), F.col("_hi"), bin_seconds).alias("_bin")))
-    p = positions.select("seq", "ts", "owner", "symbol", "amount",
-                         time_bucket(F.col("ts"), bin_seconds).alias("_bin"))
-    joined = (p.join(spans, ["symbol", "_bin"])
-              .where((F.col("_start") <= F.col("ts"))
-                     & (F.col("_next").isNull() | (F.col("ts") < F.col("_next")))))
-    return joined.select(
+def _valued_on_arrival(placed: DataFrame) -> DataFrame:
+    return placed.where("tick is not null").select(
         "owner", "symbol", "amount",
-        (F.col("amount") * F.col("price")).alias("value"),
+        (F.col("amount") * F.col("tick.price")).alias("value"),
         "ts", "seq",
         F.lit("position").alias("trigger"),
     )
 
 
 def value_on_position(ticks: DataFrame, positions: DataFrame,
-                      bin_seconds: float = DEFAULT_BIN_SECONDS,
-                      bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                      bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """Each position valued at its symbol's tick with the greatest ``window_end <= ts``.
 
     Positions before their symbol's first tick produce nothing. At equal time
     the tick counts as earlier.
     """
-    per_symbol = ticks.select("symbol", F.col("window_end").alias("ts"), "seq", "price")
-    spans = (with_next_ts(per_symbol, ["symbol"], "_next", bucket_seconds)
-             .select("symbol", F.col("ts").alias("_start"), "_next", "price"))
-    return _value_positions_at(spans, positions, bin_seconds)
+    return _valued_on_arrival(_among_ticks(ticks, positions, bucket_seconds))
 
 
 def value_on_position_last_tick(ticks: DataFrame, positions: DataFrame,
-                                bin_seconds: float = DEFAULT_BIN_SECONDS,
-                                bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                                bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """Positions valued only when the single remembered tick is for their symbol.
 
     The remembered tick at time ``t`` is the latest tick over all symbols with
     ``window_end <= t``, greatest ``(window_end, seq)`` first. Every row here
     also appears, with the same value, in :func:`value_on_position`.
     """
-    slot = last_tick_per_window(ticks).select(
-        "symbol", F.col("window_end").alias("ts"), "seq", "price")
-    spans = (with_next_ts(slot, [], "_next", bucket_seconds)
-             .select("symbol", F.col("ts").alias("_start"), "_next", "price"))
-    return _value_positions_at(spans, positions, bin_seconds)
+    slot = last_tick_per_window(ticks).select("symbol", F.col("window_end").alias("ts"), "seq")
+    slot = with_next(slot, [], "ts", "_replaced", bucket_seconds).select(
+        "symbol", F.col("ts").alias("_since"), "_replaced")
+    placed = _among_ticks(ticks, positions, bucket_seconds).withColumn("_since", F.col("tick.window_end"))
+    return _valued_on_arrival(placed.join(slot, ["symbol", "_since"]).where("_replaced is null or ts < _replaced"))
 
 
 def market_values(ticks: DataFrame, positions: DataFrame, quote_scope: str = "per_symbol",
-                  bin_seconds: float = DEFAULT_BIN_SECONDS,
-                  bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """The full update feed: values on ticks plus values on arriving positions.
 
     ``quote_scope`` is ``per_symbol`` (an arriving position uses its own
@@ -131,11 +130,11 @@ def market_values(ticks: DataFrame, positions: DataFrame, quote_scope: str = "pe
     all symbols is remembered, so a position is valued on arrival only when
     that tick is for its symbol). Duplicates are kept.
     """
-    on_quote = revalue_on_quote(ticks, positions, bin_seconds, bucket_seconds)
+    on_quote = revalue_on_quote(ticks, positions, bucket_seconds)
     if quote_scope == "per_symbol":
-        on_position = value_on_position(ticks, positions, bin_seconds, bucket_seconds)
+        on_position = value_on_position(ticks, positions, bucket_seconds)
     elif quote_scope == "last_tick":
-        on_position = value_on_position_last_tick(ticks, positions, bin_seconds, bucket_seconds)
+        on_position = value_on_position_last_tick(ticks, positions, bucket_seconds)
     else:
         raise ValueError(f"unknown quote_scope {quote_scope!r}")
     return on_quote.select(*FEED_COLUMNS).unionByName(on_position.select(*FEED_COLUMNS))
