@@ -13,6 +13,7 @@ from tickbook.operators import book, conflate, counters, parse, routing, valuati
 from tickbook.sources.messages import read_messages
 from tickbook.sources.sinks import read_state
 from tickbook.streaming import jobs as sj
+from tickbook.streaming import steps
 
 # seq, seconds, subject, payload. Copies of seq 3 and 12 arrive in later files;
 # seqs 40 and 41 are more than the one-hour allowance behind the rest and are late.
@@ -69,8 +70,7 @@ def test_valuation_stream_equals_batch(spark, scratch_dir, scope):
     expected = valuation.market_values(ticks, parse.parse_positions(msgs), scope)
     cols = ["trigger", "owner", "symbol", "amount", "value", "ts", "seq"]
     assert_same(spark_rows(got, cols), spark_rows(expected, cols))
-    published = spark.read.parquet(os.path.join(state, "out", "value_log"))
-    assert published.count() == expected.count()
+    assert sj.value_log(spark, state).count() == expected.count()
 
 
 def test_holdings_stream_equals_batch(spark, scratch_dir):
@@ -83,7 +83,7 @@ def test_holdings_stream_equals_batch(spark, scratch_dir):
     _two_runs(spark, scratch_dir, run)
     proc = sj.holdings_processor(state)
     proc.flush(spark)
-    got = spark.read.parquet(read_state(spark, state)["op"]["holdings"])
+    got = steps.current_holdings(spark, proc.op_state(spark))
     msgs = read_messages(_all_rows(spark, FILES))
     expected = valuation.current_holding_values(
         parse.parse_positions(msgs), conflate.conflate_quotes(parse.parse_quotes(msgs)))
@@ -115,7 +115,7 @@ def test_book_stream_keeps_newer_position(spark, scratch_dir):
         sj.position_book(sj.message_stream(spark, source, 1), state, os.path.join(scratch_dir, "chk"))
 
     _two_runs(spark, scratch_dir, run)
-    got = spark.read.parquet(read_state(spark, state)["book"])
+    got = sj.stored_book(spark, state)
     expected = book.position_book(parse.parse_positions(read_messages(
         _all_rows(spark, FILES, drop_late=False))))
     assert_same(spark_rows(got, expected.columns), spark_rows(expected))

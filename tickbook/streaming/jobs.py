@@ -8,18 +8,16 @@ sink or ``foreachBatch`` writers that are idempotent per batch.
 * Landing, routing, quarantine and line ingestion are stateless apart from
   de-duplication by ``seq`` (copies of a message may arrive in different
   micro-batches) and append every message once.
-* Conflation is Spark's windowed aggregation with an event-time watermark in
-  append mode: each window is written once, after it closes, and rows behind
-  the watermark are dropped (``numRowsDroppedByWatermark``).
-* The position book and the per-log retention merge each micro-batch into a
-  versioned table.
-* Counters, error totals, valuation and holdings need event-time order across
-  micro-batches and run through :class:`~tickbook.streaming.ordered.OrderedSlices`.
+* The position book upserts each micro-batch into the hash buckets it touches;
+  per-log retention merges each micro-batch into a versioned table.
+* Conflation, counters, error totals, valuation and holdings need event-time
+  order across micro-batches and run through
+  :class:`~tickbook.streaming.ordered.OrderedSlices`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.functions.subjects import matches
 from tickbook.operators import book as book_ops
-from tickbook.operators import conflate, counters, parse, render, routing
+from tickbook.operators import counters, parse, render, routing
 from tickbook.sources import lines as line_sources
+from tickbook.sources.buckets import read_buckets, upsert
 from tickbook.sources.messages import decode_utf8, valid_utf8
 from tickbook.sources.sinks import attempt_path, read_state, write_state, write_table
 from tickbook.sources.tables import LINES_SCHEMA, MESSAGE_LOG_SCHEMA, PUBLISH_OUTCOMES_SCHEMA
 from tickbook.streaming import steps
-from tickbook.streaming.ordered import OrderedSlices
+from tickbook.streaming.ordered import OrderedSlices, slice_output
 
+__all__ = ["OrderedSlices", "slice_output"]
 DEFAULT_DELAY_SECONDS = 3600
 
 
@@ -132,35 +132,45 @@ def ingest_position_lines(stream: DataFrame, output: str, checkpoint: str,
                   .option("path", output).outputMode("append"), checkpoint, available_now)
 
 
+def print_positions(stream: DataFrame, output: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Append the printed form of every parsed position once, as it arrives."""
+    messages = _distinct(stream.where(F.col("subject") == F.lit(parse.POSITIONS_SUBJECT))).select(
+        "seq", "ts", "subject", decode_utf8(F.col("payload")).alias("payload"))
+    printed = render.format_positions(parse.parse_positions(messages))
+    return _start(printed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
+
+
 def position_book(stream: DataFrame, state_dir: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Keep the book table current: each micro-batch is upserted by (owner, symbol).
 
     A position older than the stored one for its pair, by ``(ts, seq)``, does
-    not overwrite it. Each batch writes a new book version and commits it in a
-    state file; a replayed batch writes a new attempt and one already
+    not overwrite it. Only the hash buckets that a batch touches are written
+    again, and a state file names the files of all buckets (see
+    :func:`stored_book`); a replayed batch writes a new attempt and one already
     committed is skipped.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = read_state(spark, state_dir) or {"version": 0, "batch_id": -1, "book": None}
+        state = read_state(spark, state_dir) or {"version": 0, "batch_id": -1, "book": {}}
         if batch_id <= state["batch_id"]:
             return
         msgs = batch.select("seq", "ts", "subject", decode_utf8(F.col("payload")).alias("payload"))
-        incoming = book_ops.position_book(parse.parse_positions(msgs))
-        if state["book"]:
-            merged = book_ops.merge_into_book(spark.read.parquet(state["book"]), incoming)
-        else:
-            merged = incoming
-        path = attempt_path(f"{state_dir}/book", f"b{batch_id}")
-        write_table(merged, path)
-        write_state(spark, state_dir, {"version": state["version"] + 1, "batch_id": batch_id,
-                                       "book": path})
+        incoming = book_ops.position_book(parse.parse_positions(msgs)).persist()
+        book = upsert(spark, state["book"], incoming, ["owner", "symbol"], book_ops.merge_into_book, f"{state_dir}/book", f"b{batch_id}")
+        incoming.unpersist()
+        write_state(spark, state_dir, {"version": state["version"] + 1, "batch_id": batch_id, "book": book})
 
     relevant = stream.where(F.col("subject") == F.lit(parse.POSITIONS_SUBJECT))
     return _start(relevant.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+def stored_book(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The book as :func:`position_book` last committed it."""
+    return read_buckets(spark, (read_state(spark, state_dir) or {}).get("book", {}), steps.BOOK_SCHEMA)
+
+
 def log_retention(stream: DataFrame, state_dir: str, checkpoint: str,
                   limits: Mapping[str, int] | None = None,
                   available_now: bool = True) -> StreamingQuery:
@@ -189,20 +199,22 @@ def log_retention(stream: DataFrame, state_dir: str, checkpoint: str,
 
 def ordered(stream: DataFrame, processor: OrderedSlices, checkpoint: str,
             available_now: bool = True, flush: bool = False) -> StreamingQuery:
-    """Run ``processor`` over ``stream``; ``flush`` releases the rest when input ends."""
+    """Run ``processor`` over ``stream``; ``flush`` releases the rest when input ends.
+
+    When the run ends, the number of rows dropped as late so far is logged.
+    """
     query = _start(stream.writeStream.foreachBatch(processor), checkpoint, available_now)
-    if flush and available_now:
-        processor.flush(stream.sparkSession)
+    if available_now:
+        if flush:
+            processor.flush(stream.sparkSession)
+        processor.report_late_rows(stream.sparkSession)
     return query
 
 
 def window_release(width_seconds: float):
     """Release time of a message: quotes wait for the end of their window."""
-    def eff():
-        w = F.window("ts", conflate.window_spec(width_seconds))
-        return F.when(matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION),
-                      F.unix_micros(w.end) - F.lit(1)).otherwise(F.unix_micros("ts"))
-    return eff
+    return lambda: F.when(matches(F.col("subject"), parse.QUOTE_SUBSCRIPTION),
+                          steps.window_end_us(width_seconds)).otherwise(F.unix_micros("ts"))
 
 
 def conflation_processor(state_dir: str, delay_seconds: float = DEFAULT_DELAY_SECONDS,
@@ -210,11 +222,12 @@ def conflation_processor(state_dir: str, delay_seconds: float = DEFAULT_DELAY_SE
     """The conflation job: ticks every ``width_seconds`` with their text, in the output ``ticks``.
 
     A window's ticks are appended once the greatest ``ts`` of the whole bus has
-    passed its end by the allowance. Messages later than that are dropped and
-    counted in the durable state (``late_rows``). ``console`` also prints the ticks.
+    passed its end by the allowance; until then each micro-batch leaves one quote
+    per symbol and window. Messages later than that are dropped and counted in the
+    durable state (``late_rows``). ``console`` also prints the ticks.
     """
-    return OrderedSlices(state_dir, delay_seconds, steps.conflation_step(width_seconds, console),
-                         window_release(width_seconds))
+    return OrderedSlices(state_dir, delay_seconds, steps.quotes_and_positions(width_seconds, with_positions=False),
+                         steps.conflation_step(width_seconds, console), window_release(width_seconds))
 
 
 def consumer_report_processor(state_dir: str, subject_pattern: str,
@@ -226,22 +239,27 @@ def consumer_report_processor(state_dir: str, subject_pattern: str,
     With ``log_consumed`` every consumed message is also appended, decoded,
     to the ``consumed`` output.
     """
-    def consumed(released):
-        return steps.decoded(released.where(matches(F.col("subject"), subject_pattern)))
+    payload = [decode_utf8(F.col("payload")).alias("payload")] if log_consumed else []
+
+    def consumed(rows):
+        return rows.where(matches(F.col("subject"), subject_pattern)).select("seq", "ts", "subject", *payload, "_time")
 
-    step = steps.counter_step(lambda r: consumed(r).select("ts", "seq"), [], block, "reports",
+    def once(released):
+        return released.dropDuplicates(["seq"])
+
+    step = steps.counter_step(lambda r: once(r).select("ts", "seq"), [], block, "reports",
                               with_text=True)
     if log_consumed:
-        step = steps.logged(step, consumed, "consumed")
-    return OrderedSlices(state_dir, delay_seconds, step)
+        step = steps.logged(step, once, "consumed")
+    return OrderedSlices(state_dir, delay_seconds, consumed, step)
 
 
 def throughput_by_key_processor(state_dir: str, block: int = counters.DEFAULT_BLOCK,
                                 delay_seconds: float = DEFAULT_DELAY_SECONDS) -> OrderedSlices:
     """Per-subject rate reports, counters carried across micro-batches."""
     def counted(released):
-        return steps.decoded(released).select("subject", "ts", "seq")
-    return OrderedSlices(state_dir, delay_seconds,
+        return released.dropDuplicates(["seq"])
+    return OrderedSlices(state_dir, delay_seconds, lambda rows: rows.select("subject", "ts", "seq", "_time"),
                          steps.counter_step(counted, ["subject"], block, "reports"))
 
 
@@ -253,43 +271,81 @@ def delivery_throughput_processor(state_dir: str, block: int = counters.DEFAULT_
 
     def clock(released):
         return released.select("writer", "ts", "seq")
-    return OrderedSlices(state_dir, delay_seconds,
+    return OrderedSlices(state_dir, delay_seconds, lambda rows: rows.select("writer", "ts", "seq", "acked", "_time"),
                          steps.counter_step(counted, ["writer"], block, "reports", clock))
 
 
 def delivery_errors_processor(state_dir: str,
                               delay_seconds: float = DEFAULT_DELAY_SECONDS) -> OrderedSlices:
     """Failed publishes with running per-writer totals kept in durable state."""
-    return OrderedSlices(state_dir, delay_seconds, steps.delivery_errors_step())
+    return OrderedSlices(state_dir, delay_seconds, lambda rows: rows.where(~F.col("acked")), steps.delivery_errors_step())
 
 
 def valuation_processor(state_dir: str, quote_scope: str = "per_symbol",
                         delay_seconds: float = DEFAULT_DELAY_SECONDS,
-                        width_seconds: float = 1.0, print_positions: bool = False) -> OrderedSlices:
+                        width_seconds: float = 1.0) -> OrderedSlices:
     """The valuation job over released slices: quotes by closed window, positions by time.
 
-    With ``print_positions`` the printed form of every parsed position is
-    also appended to the ``positions`` output.
+    Values with their texts go to the output ``values``, and the texts to a value
+    log, of which :func:`value_log` gives the newest messages.
     """
-    step = steps.valuation_step(quote_scope, width_seconds)
-    if print_positions:
-        step = steps.logged(step, lambda released: render.format_positions(
-            parse.parse_positions(steps.decoded(released))), "positions")
-    return OrderedSlices(state_dir, delay_seconds, step, window_release(width_seconds))
+    return OrderedSlices(state_dir, delay_seconds, steps.quotes_and_positions(width_seconds),
+                         steps.valuation_step(quote_scope, width_seconds), window_release(width_seconds))
+
+
+def value_log(spark: SparkSession, state_dir: str, keep: int = steps.VALUE_LOG_LIMIT) -> DataFrame:
+    """The newest ``keep`` messages that a valuation job has published."""
+    return steps.read_value_log(spark, read_state(spark, state_dir)["op"]["value_log"], keep)
 
 
 def holdings_processor(state_dir: str, delay_seconds: float = DEFAULT_DELAY_SECONDS,
                        width_seconds: float = 1.0) -> OrderedSlices:
-    """Current holdings valued at each symbol's latest tick, replaced per slice."""
-    return OrderedSlices(state_dir, delay_seconds, steps.holdings_step(width_seconds),
-                         window_release(width_seconds))
-
-
-def slice_output(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """Everything a processor appended under ``name`` in committed slices."""
-    from tickbook.sources.sinks import read_parts
-    state = read_state(spark, state_dir) or {}
-    parts = state.get("outputs", {}).get(name)
-    if not parts:
-        raise ValueError(f"no committed output {name!r} in {state_dir}")
-    return read_parts(spark, parts)
+    """Book and last ticks, kept current; :func:`steps.current_holdings` values the holdings."""
+    return OrderedSlices(state_dir, delay_seconds, steps.quotes_and_positions(width_seconds),
+                         steps.holdings_step(width_seconds), window_release(width_seconds))
+
+
+# --- both jobs on a running bus ------------------------------------------------------------
+
+def start_position(spark: SparkSession, state_dir: str, newest: Callable[[], int | None]) -> int:
+    """The ``seq`` after which a service reads: ``newest()`` at its first start, and the same ever after."""
+    state = read_state(spark, state_dir)
+    if state is None:
+        state = {"version": 1, "after_seq": newest() or 0}
+        write_state(spark, state_dir, state)
+    return state["after_seq"]
+
+
+def newest_seq(spark: SparkSession, source: str) -> int | None:
+    """The greatest ``seq`` on the bus."""
+    return spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(source).agg(F.max("seq")).first()[0]
+
+
+def live_service(spark: SparkSession, source: str, folder: str, after_seq: int | None = None,
+                 delay_seconds: float = DEFAULT_DELAY_SECONDS, console: bool = False,
+                 available_now: bool = False, flush: bool = False,
+                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start conflation and valuation together, both from new messages only.
+
+    Only messages with a ``seq`` above a start position count: ``after_seq``, or
+    the greatest ``seq`` on the bus when the service first starts. The position is
+    kept in ``folder``, as are each job's own cursor, state and output, so a
+    restart resumes both where they stopped. Texts are in the output ``ticks`` of
+    ``<folder>/conflation/job`` and the value log of ``<folder>/valuation/job``;
+    ``console`` also prints the ticks.
+    """
+    after = start_position(spark, f"{folder}/start", lambda: newest_seq(spark, source) if after_seq is None else after_seq)
+    processors = {"conflation": conflation_processor(f"{folder}/conflation/job", delay_seconds, console=console),
+                  "valuation": valuation_processor(f"{folder}/valuation/job", delay_seconds=delay_seconds)}
+    queries = []
+    for job, processor in processors.items():
+        new = message_stream(spark, source, max_files_per_trigger).where(F.col("seq") > after)
+        writer = new.writeStream.foreachBatch(processor).option("checkpointLocation", f"{folder}/{job}/checkpoint")
+        queries.append((writer.trigger(availableNow=True) if available_now else writer).start())
+    if available_now:
+        for query, processor in zip(queries, processors.values(), strict=True):
+            query.awaitTermination()
+            if flush:
+                processor.flush(spark)
+            processor.report_late_rows(spark)
+    return queries

@@ -7,10 +7,12 @@ what is still pending when the input ends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbook.session import work_folder
 from tickbook.sources.tables import table_path
 from tickbook.streaming import jobs as sj
+from tickbook.streaming.steps import VALUE_LOG_LIMIT, current_holdings
 
 
 def _source(folder: str, name: str) -> str:
@@ -72,10 +74,9 @@ def stream_conflation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_position_book(spark: SparkSession, folder: str) -> DataFrame:
-    from tickbook.sources.sinks import read_state
     run = _run(spark, "book")
     sj.position_book(_messages(spark, folder), f"{run}/state", f"{run}/checkpoint")
-    return spark.read.parquet(read_state(spark, f"{run}/state")["book"])
+    return sj.stored_book(spark, f"{run}/state")
 
 
 def stream_log_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,7 @@ def stream_delivery_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_valuation_job(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, "valuation")
-    proc = sj.valuation_processor(f"{run}/state", "per_symbol", print_positions=True)
+    proc = sj.valuation_processor(f"{run}/state", "per_symbol")
     return _ordered(spark, _messages(spark, folder), proc, run, "values")
 
 
@@ -141,4 +142,36 @@ def stream_current_holding_values(spark: SparkSession, folder: str) -> DataFrame
     run = _run(spark, "holdings")
     proc = sj.holdings_processor(f"{run}/state")
     sj.ordered(_messages(spark, folder), proc, f"{run}/checkpoint", flush=True)
-    return spark.read.parquet(proc.op_state(spark)["holdings"])
+    return current_holdings(spark, proc.op_state(spark))
+
+
+def stream_value_log(spark: SparkSession, folder: str, keep: int = VALUE_LOG_LIMIT) -> DataFrame:
+    """The newest messages that the valuation job publishes to its value log."""
+    run = _run(spark, "value-log")
+    sj.ordered(_messages(spark, folder), sj.valuation_processor(f"{run}/state"), f"{run}/checkpoint", flush=True)
+    return sj.value_log(spark, f"{run}/state", keep)
+
+
+def stream_live_service(spark: SparkSession, folder: str, after_seq: int | None = None) -> DataFrame:
+    """Texts of both continuous jobs, started together on a running bus.
+
+    Without ``after_seq`` the service starts midway through the log.
+    """
+    if after_seq is None:
+        low, high = spark.read.parquet(table_path(folder, "message_log")).agg(F.min("seq"), F.max("seq")).first()
+        after_seq = 0 if low is None else (low + high) // 2
+    run = _run(spark, "live-service")
+    sj.live_service(spark, _source(folder, "message_log"), run, after_seq, available_now=True, flush=True)
+    ticks = sj.slice_output(spark, f"{run}/conflation/job", "ticks").select(
+        F.lit("conflation").alias("job"), F.col("window_end").alias("ts"), "seq", "text")
+    values = sj.slice_output(spark, f"{run}/valuation/job", "values")
+    return ticks.unionByName(values.select(F.lit("valuation").alias("job"), "ts", "seq", "text"))
+
+
+def stream_printed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the running jobs print: positions as they arrive, ticks as their windows close."""
+    run = _run(spark, "printed")
+    sj.print_positions(_messages(spark, folder), f"{run}/positions", f"{run}/positions-checkpoint")
+    ticks = _ordered(spark, _messages(spark, folder), sj.conflation_processor(f"{run}/state"), run, "ticks")
+    positions = spark.read.parquet(f"{run}/positions").select(F.lit("position").alias("kind"), "seq", "text")
+    return positions.unionByName(ticks.select(F.lit("tick").alias("kind"), "seq", "text"))

@@ -9,18 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickbook.functions.subjects import matches
 from tickbook.functions.text import market_value_text, quote_text
 from tickbook.operators import book as book_ops
 from tickbook.operators import conflate, counters, parse, render, valuation
+from tickbook.operators.ordering import latest_by
+from tickbook.operators.routing import LOG_LIMITS
+from tickbook.sources.buckets import read_buckets, upsert
 from tickbook.sources.messages import decode_utf8
-from tickbook.sources.sinks import attempt_path, write_messages, write_table
+from tickbook.sources.sinks import append_batch, attempt_path, read_parts, write_messages, write_table
 from tickbook.streaming.ordered import OUTPUTS, append_output
 
 BOOK_SCHEMA = "owner string, symbol string, amount double, ts timestamp, seq long"
+VALUE_LOG_LIMIT = LOG_LIMITS["MVSTR"]
 TICKS_SCHEMA = ("symbol string, window_start timestamp, window_end timestamp, "
                 "price double, seq long")
 
@@ -31,10 +36,40 @@ def _table(spark: SparkSession, path: str | None, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def decoded(released: DataFrame) -> DataFrame:
-    """Released raw messages, one per seq, payload decoded."""
-    return (released.dropDuplicates(["seq"])
-            .select("seq", "ts", "subject", decode_utf8(F.col("payload")).alias("payload")))
+def quotes_and_positions(width_seconds: float, with_positions: bool = True):
+    """Reduce raw messages to what valuation needs: the last quote per symbol and window, and positions.
+
+    Both are rows (seq, ts, symbol, price, owner, amount, _time); quotes have no
+    ``amount``. Of later micro-batches with quotes for the same window each keeps
+    its last one, and the window's tick is the last of these.
+    """
+    def prepare(rows: DataFrame) -> DataFrame:
+        def parsed(pattern: str, parser):
+            chosen = rows.where(matches(F.col("subject"), pattern))
+            return parser(chosen.select("seq", "ts", "subject", decode_utf8(F.col("payload")).alias("payload")))
+
+        quotes = parsed(parse.QUOTE_SUBSCRIPTION, parse.parse_quotes).withColumn("_time", window_end_us(width_seconds))
+        last = (quotes.groupBy("symbol", "_time").agg(F.max(F.struct("ts", "seq", "price")).alias("_last"))
+                .select("_last.seq", "_last.ts", "symbol", "_last.price", F.lit(None).cast("string").alias("owner"),
+                        F.lit(None).cast("double").alias("amount"), "_time"))
+        if not with_positions:
+            return last
+        positions = parsed(parse.POSITIONS_SUBJECT, parse.parse_positions).withColumn("_time", F.unix_micros("ts"))
+        return last.unionByName(positions, allowMissingColumns=True)
+
+    return prepare
+
+
+def window_end_us(width_seconds: float) -> Column:
+    """The last microsecond of the window that holds ``ts``."""
+    width = int(round(width_seconds * 1_000_000))
+    return (F.floor(F.unix_micros("ts") / F.lit(width)) + 1) * F.lit(width) - 1
+
+
+def _split(released: DataFrame) -> tuple[DataFrame, DataFrame]:
+    quotes = released.where("amount is null").select("seq", "ts", "symbol", "price")
+    positions = released.where("amount is not null").select("seq", "ts", "owner", "symbol", "amount")
+    return quotes, positions.dropDuplicates(["seq"])
 
 
 def counter_step(counted: Callable[[DataFrame], DataFrame], keys: Sequence[str], block: int,
@@ -87,17 +122,22 @@ def logged(step, rows: Callable[[DataFrame], DataFrame], name: str):
 def conflation_step(width_seconds: float, console: bool = False, name: str = "ticks"):
     """Step appending the ticks of the windows released, with their text."""
     def step(spark, released, op, slice_id, state_dir):
-        ticks = conflate.conflate_quotes(parse.parse_quotes(decoded(released)), width_seconds)
-        ticks = ticks.withColumn("text", quote_text(F.col("symbol"), F.col("price")))
-        if console:
-            ticks.write.format("console").option("truncate", "false").mode("append").save()
+        ticks = conflate.conflate_quotes(_split(released)[0], width_seconds)
         new_op = dict(op)
-        append_output(ticks, state_dir, name, slice_id, new_op)
+        path = append_output(ticks.withColumn("text", quote_text(F.col("symbol"), F.col("price"))), state_dir, name, slice_id, new_op)
+        if console:
+            print_texts(spark.read.parquet(path))
         return new_op
 
     return step
 
 
+def print_texts(rows: DataFrame) -> None:
+    """Print the texts of ``rows``, whole and one per line, in the order of ``seq``."""
+    for row in rows.select("seq", "text").sort("seq").toLocalIterator():
+        print(row.text)
+
+
 def delivery_errors_step(name: str = "errors"):
     """Step appending failed publishes with each writer's running error total."""
     def step(spark, released, op, slice_id, state_dir):
@@ -122,97 +162,92 @@ def delivery_errors_step(name: str = "errors"):
     return step
 
 
-def _restored_positions(book: DataFrame) -> DataFrame:
-    return book.select("seq", "ts", "owner", "symbol", "amount")
-
-
-def _bound(df: DataFrame, column: str, previous):
-    hi = df.agg(F.max(F.unix_micros(column))).first()[0]
-    if previous is None:
-        return hi
-    return previous if hi is None else max(previous, hi)
+def _move_on(spark: SparkSession, op: dict, ticks: DataFrame, positions: DataFrame, slice_id: int, state_dir: str) -> dict:
+    """The book and each symbol's last tick after a slice."""
+    last = _table(spark, op.get("ticks"), TICKS_SCHEMA).unionByName(ticks)
+    newest = latest_by(last, ["symbol"], ["window_end", "seq"], ["window_start", "price"])
+    path = attempt_path(f"{state_dir}/ticks", f"s{slice_id}")
+    write_table(newest.select(*ticks.columns), path)
+    book = upsert(spark, op.get("book", {}), positions.select(*book_ops.BOOK_COLUMNS), ["symbol"], book_ops.merge_into_book,
+                  f"{state_dir}/book", f"s{slice_id}")
+    return {"ticks": path, "book": book}
 
 
 def valuation_step(quote_scope: str = "per_symbol", width_seconds: float = 1.0,
                    name: str = "values"):
     """Step appending the market values of a slice of closed windows and positions.
 
-    State: the book as of the slice start and each symbol's latest tick.
-    Values on restored state were emitted by earlier slices and are not
-    repeated. Texts are also published as value-update messages.
+    State: the book as of the slice start and each symbol's latest tick. New
+    ticks value the holders in the book, and new positions are valued at the
+    latest ticks, so nothing emitted before is computed again. Of the book only
+    the buckets with a ticking symbol are read, and only those with a new position
+    are written. Texts are also published as value-update messages; the state
+    lists these segments of the value log, oldest first, with their numbers of
+    messages.
     """
     def step(spark, released, op, slice_id, state_dir):
-        msgs = decoded(released)
-        quotes = parse.parse_quotes(msgs)
-        positions = parse.parse_positions(msgs).cache()
-        ticks = conflate.conflate_quotes(quotes, width_seconds).cache()
-        book = _table(spark, op.get("book"), BOOK_SCHEMA)
-        last = _table(spark, op.get("ticks"), TICKS_SCHEMA)
-        # Only symbols with a new tick or a new position can produce values in
-        # this slice, so restored state of other symbols is left out of the joins.
-        active = ticks.select("symbol").unionByName(positions.select("symbol")).distinct()
-        restored = last.join(active, "symbol", "left_semi")
-        if quote_scope == "last_tick":
-            restored = conflate.latest_tick(last).join(
-                last.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
-        all_ticks = restored.select(*last.columns).unionByName(ticks)
-        all_positions = _restored_positions(book.join(active, "symbol", "left_semi")).unionByName(
-            positions)
-        feed = valuation.market_values(all_ticks, all_positions, quote_scope)
-        tick_bound, pos_bound = op.get("tick_bound_us"), op.get("pos_bound_us")
-        fresh = F.lit(True)
-        if tick_bound is not None:
-            fresh = fresh & ((F.col("trigger") != "quote") | (F.unix_micros("ts") > tick_bound))
-        if pos_bound is not None:
-            fresh = fresh & ((F.col("trigger") != "position") | (F.unix_micros("ts") > pos_bound))
-        out = feed.where(fresh).withColumn("text", market_value_text(
-            F.col("owner"), F.col("symbol"), F.col("amount"), F.col("value")))
+        released = released.persist()
+        quotes, positions = _split(released)
+        positions = positions.persist()
+        ticks = conflate.conflate_quotes(quotes, width_seconds).persist()
+        held = read_buckets(spark, op.get("book", {}), BOOK_SCHEMA, ticks, ["symbol"]).join(ticks.select("symbol").distinct(), "symbol", "left_semi")
+        on_quote = valuation.revalue_on_quote(ticks, held.select(*positions.columns).unionByName(positions))
+        known = _table(spark, op.get("ticks"), TICKS_SCHEMA).unionByName(ticks)
+        on_position = (valuation.value_on_position if quote_scope == "per_symbol" else valuation.value_on_position_last_tick)(known, positions)
+        feed = on_quote.select(*valuation.FEED_COLUMNS).unionByName(on_position.select(*valuation.FEED_COLUMNS))
         state = {}
-        values_path = append_output(out, state_dir, name, slice_id, state)
-        append_output(write_messages(spark.read.parquet(values_path)),
-                      state_dir, "value_log", slice_id, state)
-        book_path = attempt_path(f"{state_dir}/book", f"s{slice_id}")
-        ticks_path = attempt_path(f"{state_dir}/ticks", f"s{slice_id}")
-        write_table(book_ops.merge_into_book(book, positions), book_path)
-        every_tick = last.unionByName(ticks)
-        new_last = conflate.latest_quotes(every_tick).join(
-            every_tick.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
-        write_table(new_last.select("symbol", "window_start", "window_end", "price", "seq"),
-                    ticks_path)
-        state.update({"book": book_path, "ticks": ticks_path,
-                      "tick_bound_us": _bound(ticks, "window_end", tick_bound),
-                      "pos_bound_us": _bound(positions, "ts", pos_bound)})
-        positions.unpersist()
-        ticks.unpersist()
+        values = spark.read.parquet(append_output(feed.withColumn("text", market_value_text(
+            F.col("owner"), F.col("symbol"), F.col("amount"), F.col("value"))), state_dir, name, slice_id, state))
+        segment = append_batch(write_messages(values), f"{state_dir}/out/value_log", slice_id)
+        state["value_log"] = newest_segments([*op.get("value_log", []), {"path": segment, "messages": values.count()}])
+        state |= _move_on(spark, op, ticks, positions, slice_id, state_dir)
+        for df in (positions, ticks, released):
+            df.unpersist()
         return state
 
     return step
 
 
-def holdings_step(width_seconds: float = 1.0, name: str = "holdings"):
-    """Step replacing the holdings table: the book valued at each symbol's latest tick."""
+def newest_segments(segments: list[dict], keep: int = VALUE_LOG_LIMIT) -> list[dict]:
+    """The last segments that together hold ``keep`` messages, or all if they hold fewer; empty ones are left out."""
+    kept, held = [], 0
+    for segment in reversed(segments):
+        if held >= keep:
+            break
+        if segment["messages"]:
+            kept.insert(0, segment)
+            held += segment["messages"]
+    return kept or segments[-1:]
+
+
+def read_value_log(spark: SparkSession, segments: list[dict], keep: int = VALUE_LOG_LIMIT) -> DataFrame:
+    """The newest ``keep`` messages of the value log, of which only the oldest segment has to be sorted.
+
+    Newest is the greatest ``ts``, at equal ``ts`` positions after quotes, then
+    the greatest ``seq`` and ``owner``. Segments follow each other in this order.
+    """
+    segments = newest_segments(segments, keep)
+    rest = sum(s["messages"] for s in segments[1:])
+    oldest = spark.read.parquet(segments[0]["path"])
+    if rest + segments[0]["messages"] > keep:
+        oldest = oldest.orderBy(F.desc("ts"), F.col("trigger") != "position", F.desc("seq"), F.desc("owner")).limit(keep - rest)
+    return oldest.unionByName(read_parts(spark, [s["path"] for s in segments[1:]])) if segments[1:] else oldest
+
+
+def holdings_step(width_seconds: float = 1.0):
+    """Step that moves the book and the last ticks on; :func:`current_holdings` values them."""
     def step(spark, released, op, slice_id, state_dir):
-        msgs = decoded(released)
-        quotes = parse.parse_quotes(msgs)
-        positions = parse.parse_positions(msgs)
-        ticks = conflate.conflate_quotes(quotes, width_seconds)
-        book = _table(spark, op.get("book"), BOOK_SCHEMA)
-        last = _table(spark, op.get("ticks"), TICKS_SCHEMA)
-        book_path = attempt_path(f"{state_dir}/book", f"s{slice_id}")
-        ticks_path = attempt_path(f"{state_dir}/ticks", f"s{slice_id}")
-        new_book = write_table(book_ops.merge_into_book(book, positions), book_path)
-        all_ticks = last.unionByName(ticks)
-        new_last = write_table(
-            conflate.latest_quotes(all_ticks).join(
-                all_ticks.select("symbol", "window_end", "window_start"), ["symbol", "window_end"])
-            .select("symbol", "window_start", "window_end", "price", "seq"),
-            ticks_path)
-        prices = new_last.select("symbol", "price", F.col("window_end").alias("price_ts"))
-        holdings = new_book.join(prices, "symbol").select(
-            "owner", "symbol", "amount", "price", "price_ts",
-            (F.col("amount") * F.col("price")).alias("value"))
-        path = attempt_path(f"{state_dir}/out/{name}", f"s{slice_id}")
-        write_table(holdings, path)
-        return {"book": book_path, "ticks": ticks_path, "holdings": path}
+        quotes, positions = _split(released.persist())
+        positions = positions.persist()
+        state = _move_on(spark, op, conflate.conflate_quotes(quotes, width_seconds), positions, slice_id, state_dir)
+        for df in (positions, released):
+            df.unpersist()
+        return state
 
     return step
+
+
+def current_holdings(spark: SparkSession, op: dict) -> DataFrame:
+    """The stored book valued at each symbol's latest tick."""
+    book = read_buckets(spark, op.get("book", {}), BOOK_SCHEMA)
+    return valuation.current_holding_values(book, _table(spark, op.get("ticks"), TICKS_SCHEMA))
