@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tickbook.sources.tables import read_message_log
 TEXTS = {
     2e23: "2.0E23", -2e23: "-2.0E23", 1e7: "1.0E7", 6.0: "6.0", 0.0005: "5.0E-4", 8.41e21: "8.41E21",
     1.2345678901234566e25: "1.2345678901234566E25", 4.9e-324: "4.9E-324", 1.7976931348623157e308: "1.7976931348623157E308",
-    123456.789: "123456.789", -0.0: "-0.0", float("inf"): "Infinity", float("-inf"): "-Infinity",
+    1.0013040949621707e17: "1.0013040949621707E17", 123456.789: "123456.789", -0.0: "-0.0", float("inf"): "Infinity", float("-inf"): "-Infinity",
 }
 
 
@@ -26,6 +27,19 @@ def test_doubles_have_their_shortest_text(spark):
     assert df.where(double_text(F.col("v")) != F.col("expected")).select("v", double_text(F.col("v"))).collect() == []
 
 
+def test_random_doubles_of_any_size_have_their_shortest_text(spark):
+    rnd = random.Random(11)
+    values = [v for v in (struct.unpack("<d", rnd.randbytes(8))[0] for _ in range(60_000)) if v == v and 1e7 <= abs(v) < float("inf")]
+
+    def digits(v):
+        return len(Decimal(repr(v)).normalize().as_tuple().digits)
+
+    df = spark.createDataFrame([(v, digits(v)) for v in values], "v double, digits int")
+    text = double_text(F.col("v"))
+    length = F.length(F.regexp_replace(text, r"E.*|\.0E.*|[-.]", ""))
+    assert df.where((text.cast("double") != F.col("v")) | (length > F.greatest("digits", F.lit(2)))).select("v", text).collect() == []
+
+
 def test_random_short_decimals_keep_their_digits(spark):
     rnd = random.Random(7)
     values = [float(f"{rnd.randint(1, 10 ** rnd.randint(1, 14))}e{rnd.randint(7, 280)}") for _ in range(20_000)]

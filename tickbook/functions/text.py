@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def double_text(col: Column) -> Column:
     """Shortest round-trip text of a double (``6.0``, ``2.0E23``, ``NaN``)."""
     text = col.cast("string")
-    rounded = [F.format_string(f"%.{digits}E", col) for digits in (14, 15)]
+    rounded = [F.format_string(f"%.{digits}E", col) for digits in (14, 15, 16)]
     shorter = [F.when(r.cast("double") == col, F.regexp_replace(r, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2"))
                for r in rounded]
     return F.when(text.contains("E"), F.coalesce(*shorter, text)).otherwise(text)
