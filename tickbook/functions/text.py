@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 def double_text(col: Column) -> Column:
     """Shortest round-trip text of a double (``6.0``, ``2.0E23``, ``NaN``)."""
     text = col.cast("string")
-    rounded = [F.format_string(f"%.{digits}E", col) for digits in (14, 15, 16)]
-    shorter = [F.when(r.cast("double") == col, F.regexp_replace(r, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2"))
-               for r in rounded]
+    # rounding what is rounded already may miss the double that rounding down still reaches
+    candidates = [c for digits in (14, 15, 16) for c in (
+        F.format_string(f"%.{digits}E", col), F.regexp_replace(text, rf"(\.\d{{{digits}}})\d+", "$1"))]
+    shorter = [F.when(c.cast("double") == col, F.regexp_replace(c, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2"))
+               for c in candidates]
     return F.when(text.contains("E"), F.coalesce(*shorter, text)).otherwise(text)
 
 
