@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` of one orderable type. Rounds of two
     steps attach each node's neighbours to the smallest one among them until
-    every component is a star; neighbours are never gathered in lists, so a
-    node with very many links is no heavier than its rows. Returns
+    every component is a star. Neighbours are never gathered in lists, and the
+    smallest ones are stored before they are joined, which lets adaptive execution
+    split a node with very many links over several tasks. Returns
     (``node``, ``component``); rows with a null are ignored, and an empty input
     gives no rows.
     """
@@ -25,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     for _ in range(MAX_ROUNDS):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = store(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "nearest")
+        large = store(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "attached")
+        least = store(large.groupBy("u").agg(F.min("v").alias("m")), "nearest")
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = store(small.unionByName(least.withColumnRenamed("m", "v")).distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

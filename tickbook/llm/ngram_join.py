@@ -261,9 +261,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = SI
 
     labels = _linked(sets, percent)
     members = members.select("doc_id", "n_shingles", "set_key")
-    grouped = members.where("set_key is not null").join(labels, F.col("set_key") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    grouped = store(members.where("set_key is not null").join(labels, F.col("set_key") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component")), "ngram-members")
+    # stored, so that the join below can split a large group over several tasks
+    least = store(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")), "ngram-group-ids")
     return grouped.join(least, "component").select("doc_id", "n_shingles", "component_id").unionByName(
         members.where("set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
