@@ -138,11 +138,15 @@ def publish_values(values_with_text: DataFrame, value_log: str,
 
 def value_uploaded_lines(quote_lines: DataFrame, position_lines: DataFrame,
                          width_seconds: float = VALUATION_SECONDS) -> DataFrame:
-    """The market value feed computed from uploaded lines instead of the bus."""
+    """The market value feed computed from uploaded lines instead of the bus.
+
+    Ticks and positions are stored once, since the valuation reads them several times.
+    """
     quotes = parse.parse_quotes(line_sources.ingest_quote_lines(quote_lines))
     positions = parse.parse_positions(line_sources.ingest_position_lines(position_lines))
-    ticks = conflate.conflate_quotes(quotes, width_seconds)
-    return valuation.market_values(ticks, positions, "per_symbol")
+    folder = work_folder(quote_lines.sparkSession, "uploaded-lines", unique=True)
+    ticks = write_table(conflate.conflate_quotes(quotes, width_seconds), f"{folder}/ticks")
+    return valuation.market_values(ticks, write_table(positions, f"{folder}/positions"), "per_symbol")
 
 
 def line_publish_counts(ingested: DataFrame, stored_pattern: str) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: UTC session time, adaptive execution with
-# skew-join splitting, and Arrow transfer for the Python stateful operators.
+# skew-join splitting, and RocksDB for the state of de-duplicating streams.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
