@@ -11,7 +11,6 @@ from tests.builders import message_log, outcomes
 from tests.compare import assert_same, spark_rows
 from tickbook.operators import book, conflate, counters, parse, routing, valuation
 from tickbook.sources.messages import read_messages
-from tickbook.sources.sinks import read_state
 from tickbook.streaming import jobs as sj
 from tickbook.streaming import steps
 
@@ -196,7 +195,7 @@ def test_routing_and_quarantine_streams(spark, scratch_dir):
     assert_same(spark_rows(spark.read.parquet(quote_rej), exp_q.columns), spark_rows(exp_q))
     exp_p = parse.position_rejects(everything)
     assert_same(spark_rows(spark.read.parquet(pos_rej), exp_p.columns), spark_rows(exp_p))
-    kept = spark.read.parquet(read_state(spark, logs)["logs"]).select(*expected.columns)
+    kept = sj.retained_logs(spark, logs).select(*expected.columns)
     exp_kept = routing.retain_latest(expected, limits)
     assert_same(spark_rows(kept), spark_rows(exp_kept))
 

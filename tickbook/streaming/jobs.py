@@ -9,7 +9,7 @@ sink or ``foreachBatch`` writers that are idempotent per batch.
   de-duplication by ``seq`` (copies of a message may arrive in different
   micro-batches) and append every message once.
 * The position book upserts each micro-batch into the hash buckets it touches;
-  per-log retention merges each micro-batch into a versioned table.
+  per-log retention appends each micro-batch as a segment and drops old segments.
 * Conflation, counters, error totals, valuation and holdings need event-time
   order across micro-batches and run through
   :class:`~tickbook.streaming.ordered.OrderedSlices`.
@@ -29,9 +29,11 @@ from tickbook.operators import counters, parse, render, routing
 from tickbook.sources import lines as line_sources
 from tickbook.sources.buckets import read_buckets, upsert
 from tickbook.sources.messages import decode_utf8, valid_utf8
-from tickbook.sources.sinks import attempt_path, read_state, write_state, write_table
+from tickbook.sources.segments import append_to_logs, read_logs
+from tickbook.sources.sinks import read_state, write_state
 from tickbook.sources.tables import LINES_SCHEMA, MESSAGE_LOG_SCHEMA, PUBLISH_OUTCOMES_SCHEMA
 from tickbook.streaming import steps
+from tickbook.streaming.copies import first_copies
 from tickbook.streaming.ordered import OrderedSlices, slice_output
 
 __all__ = ["OrderedSlices", "slice_output"]
@@ -73,16 +75,12 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _distinct(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["seq"])
-
-
 # --- stateless appends -----------------------------------------------------------
 
 def land_messages(stream: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Append every message once, decoded, to ``output``."""
-    decoded = _distinct(stream).select("seq", "ts", "subject",
+    decoded = first_copies(stream).select("seq", "ts", "subject",
                                        decode_utf8(F.col("payload")).alias("payload"))
     return _start(decoded.writeStream.format("parquet").option("path", output)
                   .outputMode("append"), checkpoint, available_now)
@@ -91,7 +89,7 @@ def land_messages(stream: DataFrame, output: str, checkpoint: str,
 def route_messages(stream: DataFrame, output: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Append each stored message once to its log's ``stream=<LOG>`` partition."""
-    decoded = _distinct(stream).select("seq", "ts", "subject",
+    decoded = first_copies(stream).select("seq", "ts", "subject",
                                        decode_utf8(F.col("payload")).alias("payload"))
     routed = routing.route_messages(decoded)
     return _start(routed.writeStream.format("parquet").option("path", output)
@@ -99,7 +97,7 @@ def route_messages(stream: DataFrame, output: str, checkpoint: str,
 
 
 def _checked(stream: DataFrame) -> DataFrame:
-    return _distinct(stream).select("seq", "ts", "subject",
+    return first_copies(stream).select("seq", "ts", "subject",
                                     decode_utf8(F.col("payload")).alias("payload"),
                                     valid_utf8(F.col("payload")).alias("utf8_ok"))
 
@@ -135,7 +133,7 @@ def ingest_position_lines(stream: DataFrame, output: str, checkpoint: str,
 def print_positions(stream: DataFrame, output: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Append the printed form of every parsed position once, as it arrives."""
-    messages = _distinct(stream.where(F.col("subject") == F.lit(parse.POSITIONS_SUBJECT))).select(
+    messages = first_copies(stream.where(F.col("subject") == F.lit(parse.POSITIONS_SUBJECT))).select(
         "seq", "ts", "subject", decode_utf8(F.col("payload")).alias("payload"))
     printed = render.format_positions(parse.parse_positions(messages))
     return _start(printed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
@@ -174,25 +172,29 @@ def stored_book(spark: SparkSession, state_dir: str) -> DataFrame:
 def log_retention(stream: DataFrame, state_dir: str, checkpoint: str,
                   limits: Mapping[str, int] | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Keep the three logs trimmed: each micro-batch is appended and the oldest dropped."""
+    """Keep the three logs trimmed: each micro-batch appends a segment, and old segments are dropped.
+
+    Until a segment is dropped, a log holds more than its limit; :func:`retained_logs`
+    reads the newest messages only.
+    """
     limits = dict(routing.LOG_LIMITS if limits is None else limits)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = read_state(spark, state_dir) or {"version": 0, "batch_id": -1, "logs": None}
+        state = read_state(spark, state_dir) or {"version": 0, "batch_id": -1, "logs": {}}
         if batch_id <= state["batch_id"]:
             return
         msgs = batch.select("seq", "ts", "subject", decode_utf8(F.col("payload")).alias("payload"))
-        routed = routing.route_messages(msgs)
-        if state["logs"]:
-            routed = spark.read.parquet(state["logs"]).select(*routed.columns).unionByName(routed)
-        kept = routing.retain_latest(routed.dropDuplicates(["seq"]), limits)
-        path = attempt_path(f"{state_dir}/logs", f"b{batch_id}")
-        write_table(kept, path, ["stream"])
-        write_state(spark, state_dir, {"version": state["version"] + 1, "batch_id": batch_id,
-                                       "logs": path})
-
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+        logs = append_to_logs(state["logs"], routing.route_messages(msgs), limits, f"{state_dir}/logs", f"b{batch_id}")
+        write_state(spark, state_dir, {"version": state["version"] + 1, "batch_id": batch_id, "logs": logs, "limits": limits})
+
+    return _start(first_copies(stream).writeStream.foreachBatch(append), checkpoint, available_now)
+
+
+def retained_logs(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest messages of each log, up to its limit, as :func:`log_retention` last committed them."""
+    state = read_state(spark, state_dir) or {"logs": {}, "limits": {}}
+    return routing.retain_latest(read_logs(spark, state["logs"]), state["limits"] or routing.LOG_LIMITS)
 
 
 # --- event-time ordered slices ---------------------------------------------------------

@@ -80,11 +80,9 @@ def stream_position_book(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_log_retention(spark: SparkSession, folder: str) -> DataFrame:
-    from tickbook.sources.sinks import read_state
     run = _run(spark, "retention")
     sj.log_retention(_messages(spark, folder), f"{run}/state", f"{run}/checkpoint")
-    return spark.read.parquet(read_state(spark, f"{run}/state")["logs"]).select(
-        "seq", "ts", "subject", "payload", "stream")
+    return sj.retained_logs(spark, f"{run}/state")
 
 
 def _ordered(spark, stream, processor, run, name):
