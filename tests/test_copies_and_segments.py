@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.builders import message_log
 from tests.compare import assert_same, spark_rows
@@ -22,7 +23,7 @@ def test_bitmap_tells_new_numbers_and_shrinks_when_complete():
     seen, known = bytes(RANGE // 8), set()
     while len(known) < RANGE:
         # from another range of numbers than the first
-        seqs = [7 * RANGE + rng.randrange(RANGE) for _ in range(3000)] if len(known) < RANGE - 50 else list(range(7 * RANGE, 8 * RANGE))
+        seqs = [7 * RANGE + rng.randrange(RANGE) for _ in range(RANGE)] if len(known) < RANGE - 50 else list(range(7 * RANGE, 8 * RANGE))
         seen, new = mark_seen(seen, np.array(seqs))
         expected = []
         for s in seqs:
@@ -37,11 +38,12 @@ def test_state_follows_ranges_and_not_messages(spark, scratch_dir):
     source, out = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "out")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     # one complete range, two numbers of the next, and copies in a second file
-    rows = [(RANGE + i, i * 0.001, "quotes.AAA", "1") for i in range(RANGE + 2)]
-    for part in (rows, rows[::50]):
-        message_log(spark, part).coalesce(1).write.mode("append").parquet(source)
+    rows = spark.range(RANGE, 2 * RANGE + 2).select(F.col("id").alias("seq"), F.timestamp_micros("id").alias("ts"), F.lit("quotes.AAA").alias("subject"),
+                                                    F.lit("1").cast("binary").alias("payload"))
+    for part in (rows, rows.where("seq % 50 = 0")):
+        part.coalesce(1).write.mode("append").parquet(source)
     query = sj.land_messages(sj.message_stream(spark, source, 1), out, checkpoint)
-    assert spark.read.parquet(out).count() == len(rows)
+    assert spark.read.parquet(out).count() == RANGE + 2
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
     assert first_copies(sj.message_stream(spark, source)).schema == sj.message_stream(spark, source).schema
 

@@ -1,12 +1,13 @@
 """Drop later copies of messages from a stream, whatever micro-batch they come in.
 
-Messages are numbered without a gap, so what was seen is kept as one bitmap for
-each range of 4,096 numbers, and as a mere flag once the range is complete. The
-state thus grows with the gaps in ``seq`` and not with the messages.
+What was seen is kept as one compressed bitmap for each range of 65,536 numbers, and
+as a mere flag once the range is complete. The state thus grows with the gaps in
+``seq`` and not with the messages; gaps of equal size compress to almost nothing.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-RANGE_BITS = 12
+RANGE_BITS = 16
 RANGE = 1 << RANGE_BITS
 
 
@@ -37,11 +38,12 @@ def mark_seen(seen: bytes | None, seqs: np.ndarray) -> tuple[bytes | None, np.nd
 
 
 def _new_messages(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else bytes(RANGE // 8)
+    stored = state.get[0] if state.exists else zlib.compress(bytes(RANGE // 8))
+    seen = None if stored is None else zlib.decompress(stored)
     for frame in frames:
         seen, new = mark_seen(seen, frame["seq"].to_numpy(np.int64))
         yield frame[new].drop(columns="_range")
-    state.update((seen,))
+    state.update((None if seen is None else zlib.compress(seen),))
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
