@@ -94,6 +94,11 @@ TEN_SECOND_TICKS_SQL = (
     f"WITH {MESSAGES_CTE},\n{QUOTES_CTE},\n{ticks_cte(10_000_000)}\n"
     "SELECT symbol, window_start, window_end, price, seq FROM ticks")
 
+PRICE_BARS_SQL = f"""WITH {MESSAGES_CTE},\n{QUOTES_CTE}
+SELECT symbol, time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMP '1970-01-01') AS window_start, arg_min(price, (ts, seq)) AS open,
+       max(price) AS high, min(price) AS low, arg_max(price, (ts, seq)) AS close, count(*) AS quotes
+FROM quotes WHERE NOT isnan(price) GROUP BY ALL"""
+
 POSITION_BOOK_SQL = f"""WITH {MESSAGES_CTE},\n{POSITIONS_CTE}
 SELECT owner, symbol, arg_max(amount, (ts, seq)) AS amount, max(ts) AS ts, arg_max(seq, (ts, seq)) AS seq
 FROM positions GROUP BY owner, symbol"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.subjects import matches
-from tickbook.operators import book, conflate, counters, parse, quality, render, routing, staleness, valuation
+from tickbook.operators import bars, book, conflate, counters, parse, quality, render, routing, staleness, valuation
 from tickbook.plans import incremental, jobs
 from tickbook.session import work_folder
 from tickbook.sources import lines as line_sources
@@ -319,6 +319,11 @@ def late_value_corrections(spark: SparkSession, folder: str, late_seconds: float
     return jobs.late_value_corrections(_log(spark, folder), late_seconds)
 
 
+def price_bars(spark: SparkSession, folder: str, width_seconds: float = 60) -> DataFrame:
+    """Open, high, low and close price per symbol and minute."""
+    return bars.price_bars(parse_quotes(spark, folder), width_seconds)
+
+
 def symbol_staleness(spark: SparkSession, folder: str, stale_seconds: float = 60) -> DataFrame:
     """Age of every symbol's last tick (10 s windows) at each window end, and whether holders rely on it."""
     ticks = _stored(spark, _ticks(spark, folder, 10), "staleness-ticks")
