@@ -8,19 +8,19 @@ truncated to whole milliseconds: the first block starts at the first event
 block at the previous block's last event. The rate is ``1000.0 * B /
 elapsed_ms``, infinite when no time elapsed.
 
-Numbering is distributed (see :mod:`tickbook.operators.ordering`), and a
-block's start is found with an equi-join of block ends on the block number,
-so no step needs all events of a key in one task.
+Events are counted per key and minute first. Only minutes in which a block ends
+are then put in order, each by itself, so no step needs all events of a key in
+one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbook.operators.ordering import DEFAULT_BUCKET_SECONDS, number_in_order
+from tickbook.operators.ordering import DEFAULT_BUCKET_SECONDS, number_in_order, time_bucket
 
 DEFAULT_BLOCK = 10_000
 REPORT_COLUMNS = ["block", "n", "elapsed_ms", "per_second", "last_seq"]
@@ -32,6 +32,46 @@ def rate(n: Column, elapsed_ms: Column) -> Column:
             .otherwise(F.lit(1000.0) * n / elapsed_ms.cast("double")))
 
 
+def _bucket_counts(counted: DataFrame, keys: Sequence[str], bucket_seconds: float) -> DataFrame:
+    """Rows per key and bucket of time, with the first time."""
+    return (counted.groupBy(*keys, time_bucket(F.col("ts"), bucket_seconds).alias("_bucket"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first")))
+
+
+def _block_ends(counted: DataFrame, keys: Sequence[str], block: int, counts: DataFrame, bucket_seconds: float) -> DataFrame:
+    """The last row of each full block: keys, block, ``_end`` and ``last_seq``.
+
+    ``counts`` has ``base_count``, the rows of the key counted before. Running
+    sums of it show which buckets a block ends in; no other rows are sorted.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("base_count") + F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    with_end = (counts.withColumn("_before", before).where(f"(_before + _n) div {block} > _before div {block}")
+                .select(*keys, "_bucket", "_before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy("ts", "seq"))
+    return (counted.select(*keys, "ts", "seq", time_bucket(F.col("ts"), bucket_seconds).alias("_bucket"))
+            .join(with_end, [*keys, "_bucket"]).withColumn("_idx", F.col("_before") + within)
+            .where(F.col("_idx") % block == 0)
+            .select(*keys, F.expr(f"_idx div {block} - 1").alias("block"), F.col("ts").alias("_end"), F.col("seq").alias("last_seq")))
+
+
+def _reports(ends: DataFrame, keys: Sequence[str], block: int, open_blocks: DataFrame) -> DataFrame:
+    """Rate reports from block ends, each of which also starts the next block.
+
+    ``open_blocks`` gives the start of each key's first block here: keys, block, ``_start``.
+    """
+    sides = F.array(F.struct("block", "_end", "last_seq", F.lit(None).cast("timestamp").alias("_start")),
+                    F.struct((F.col("block") + 1).alias("block"), F.lit(None).cast("timestamp").alias("_end"),
+                             F.lit(None).cast("long").alias("last_seq"), F.col("_end").alias("_start")))
+    elapsed = F.unix_millis("_end") - F.unix_millis("_start")
+    return (ends.select(*keys, F.inline(sides)).unionByName(open_blocks, allowMissingColumns=True)
+            .groupBy(*keys, "block").agg(*(F.max(c).alias(c) for c in ("_start", "_end", "last_seq")))
+            .where("_end is not null")
+            .select(*keys, "block", F.lit(block).cast("long").alias("n"), elapsed.alias("elapsed_ms"), "last_seq", F.col("_end").alias("end_ts"))
+            .withColumn("per_second", rate(F.col("n"), F.col("elapsed_ms")))
+            .select(*keys, *REPORT_COLUMNS, "end_ts"))
+
+
 def block_reports(counted: DataFrame, keys: Sequence[str], block: int = DEFAULT_BLOCK,
                   clock_start: DataFrame | None = None,
                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
@@ -46,23 +86,15 @@ def block_reports(counted: DataFrame, keys: Sequence[str], block: int = DEFAULT_
     if block <= 0:
         raise ValueError("block size must be positive")
     keys = list(keys)
-    numbered = number_in_order(counted.select(*keys, "ts", "seq"), keys, "_idx", bucket_seconds)
-    ends = (numbered.where(F.col("_idx") % block == 0)
-            .select(*keys, (F.col("_idx") / block - 1).cast("long").alias("block"),
-                    F.col("ts").alias("_end"), F.col("seq").alias("last_seq")))
+    if not keys:
+        return block_reports(counted.withColumn("_all", F.lit(0)), ["_all"], block, clock_start, bucket_seconds, with_end_ts).drop("_all")
+    counts = _bucket_counts(counted, keys, bucket_seconds)
+    ends = _block_ends(counted, keys, block, counts.withColumn("base_count", F.lit(0)), bucket_seconds)
     if clock_start is None:
-        grouped = counted.groupBy(*keys) if keys else counted.groupBy()
-        clock_start = grouped.agg(F.min("ts").alias("start_ts"))
-    first = clock_start.select(*keys, F.lit(0).cast("long").alias("block"),
-                               F.col("start_ts").alias("_start"))
-    later = ends.select(*keys, (F.col("block") + 1).alias("block"), F.col("_end").alias("_start"))
-    starts = first.unionByName(later)
-    elapsed = F.unix_millis("_end") - F.unix_millis("_start")
-    return (ends.join(starts, [*keys, "block"])
-            .select(*keys, "block", F.lit(block).cast("long").alias("n"),
-                    elapsed.alias("elapsed_ms"), "last_seq", F.col("_end").alias("end_ts"))
-            .withColumn("per_second", rate(F.col("n"), F.col("elapsed_ms")))
-            .select(*keys, *REPORT_COLUMNS, *(["end_ts"] if with_end_ts else [])))
+        clock_start = counts.groupBy(*keys).agg(F.min("_first").alias("start_ts"))
+    first = clock_start.select(*keys, F.lit(0).cast("long").alias("block"), F.col("start_ts").alias("_start"))
+    reports = _reports(ends, keys, block, first)
+    return reports if with_end_ts else reports.drop("end_ts")
 
 
 def throughput(messages: DataFrame, block: int = DEFAULT_BLOCK,
@@ -131,23 +163,11 @@ def continue_blocks(counted: DataFrame, keys: Sequence[str], block: int, carry:
              .select(*keys, F.lit(0).cast("long").alias("base_count"),
                      F.col("start_ts").alias("base_start")))
     carry_all = carry.select(*keys, *CARRY_COLUMNS).unionByName(fresh)
-    numbered = number_in_order(counted.select(*keys, "ts", "seq"), keys, "_local", bucket_seconds)
-    idx = F.col("base_count") + F.col("_local")
-    ends = (numbered.join(carry_all.select(*keys, "base_count"), keys)
-            .withColumn("_idx", idx)
-            .where(F.col("_idx") % block == 0)
-            .select(*keys, (F.col("_idx") / block - 1).cast("long").alias("block"),
-                    F.col("ts").alias("_end"), F.col("seq").alias("last_seq")))
-    first = carry_all.select(*keys, (F.col("base_count") / block).cast("long").alias("block"),
-                             F.col("base_start").alias("_start"))
-    later = ends.select(*keys, (F.col("block") + 1).alias("block"), F.col("_end").alias("_start"))
-    elapsed = F.unix_millis("_end") - F.unix_millis("_start")
-    reports = (ends.join(first.unionByName(later), [*keys, "block"])
-               .select(*keys, "block", F.lit(block).cast("long").alias("n"),
-                       elapsed.alias("elapsed_ms"), "last_seq", F.col("_end").alias("end_ts"))
-               .withColumn("per_second", rate(F.col("n"), F.col("elapsed_ms")))
-               .select(*keys, *REPORT_COLUMNS, "end_ts"))
-    counts = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = _bucket_counts(counted, keys, bucket_seconds)
+    ends = _block_ends(counted, keys, block, counts.join(carry_all.select(*keys, "base_count"), keys), bucket_seconds)
+    reports = _reports(ends, keys, block, carry_all.select(
+        *keys, F.expr(f"base_count div {block}").alias("block"), F.col("base_start").alias("_start")))
+    counts = counts.groupBy(*keys).agg(F.sum("_n").alias("_n"))
     last_end = ends.groupBy(*keys).agg(F.max(F.struct("block", "_end")).alias("_last"))
     new_carry = (carry_all.join(counts, keys, "left").join(last_end, keys, "left")
                  .select(*keys,
