@@ -7,7 +7,7 @@ import os
 
 import pandas as pd
 
-TABLES = ["message_log", "quote_lines", "position_lines", "publish_outcomes"]
+TABLES = ["message_log", "quote_lines", "position_lines", "publish_outcomes", "value_publishes"]
 
 
 def _norm_value(v):

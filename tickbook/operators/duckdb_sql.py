@@ -269,13 +269,58 @@ _VU = r"(?s)MarketValue\{owner='(.*?)', symbol='(.*?)', amount='(.*?)', value=(.
     "'", "''")
 
 PARSED_VALUE_UPDATES_SQL = f"""WITH {MESSAGES_CTE},
-v AS (SELECT seq, ts, regexp_extract(payload, '{_VU}', 1) AS owner,
+u AS (SELECT 'message_log' AS source, seq, ts, payload FROM messages WHERE subject = 'mvupdates'
+      UNION ALL SELECT 'value_publishes', seq, ts, try(decode(payload)) FROM value_publishes),
+v AS (SELECT source, seq, ts, regexp_extract(payload, '{_VU}', 1) AS owner,
              regexp_extract(payload, '{_VU}', 2) AS symbol,
              regexp_extract(payload, '{_VU}', 3) AS a, regexp_extract(payload, '{_VU}', 4) AS v
-      FROM messages WHERE subject = 'mvupdates' AND regexp_full_match(payload, '{_VU}'))
-SELECT seq, ts, owner, symbol, {number_sql('a')} AS amount, {number_sql('v')} AS value
+      FROM u WHERE regexp_full_match(payload, '{_VU}'))
+SELECT source, seq, ts, owner, symbol, {number_sql('a')} AS amount, {number_sql('v')} AS value
 FROM v WHERE {is_number_sql('a')} AND {is_number_sql('v')}"""
 
+FAILED_UPDATES_SQL = f"""WITH parsed AS ({PARSED_VALUE_UPDATES_SQL}),
+a AS (SELECT u.owner, u.symbol, u.seq, u.ts, u.value, p.payload, coalesce(p.acked, false) AS acked
+      FROM parsed u JOIN value_publishes p USING (seq) WHERE u.source = 'value_publishes'),
+r AS (SELECT *, sum(acked::INT) OVER (PARTITION BY owner, symbol ORDER BY ts, seq) AS successes,
+             row_number() OVER (PARTITION BY owner, symbol ORDER BY ts DESC, seq DESC) AS newest FROM a)
+SELECT owner, symbol, arg_min(seq, newest) AS seq, arg_min(ts, newest) AS ts, arg_min(value, newest) AS value,
+       arg_min(payload, newest) AS payload, arg_min(value, newest) FILTER (acked) AS acked_value,
+       count(*) FILTER (NOT acked AND successes = total) AS failures
+FROM r JOIN (SELECT owner, symbol, max(successes) AS total FROM r GROUP BY ALL) USING (owner, symbol)
+GROUP BY owner, symbol HAVING NOT arg_min(acked, newest)"""
+
+PROFIT_AND_LOSS_SQL = f"""WITH updates AS ({MARKET_VALUES_SQL}),
+u AS (SELECT *, row_number() OVER o AS i, value - lag(value) OVER o AS change FROM updates WHERE isfinite(value)
+      WINDOW o AS (PARTITION BY owner, symbol ORDER BY ts, trigger = 'position', seq))
+SELECT owner, symbol, arg_min(value, i) AS open_value,
+       coalesce(sum(change) FILTER (trigger = 'quote' AND change > 0), 0) AS price_gain,
+       coalesce(sum(change) FILTER (trigger = 'quote' AND change < 0), 0) AS price_loss,
+       coalesce(sum(change) FILTER (trigger = 'position' AND change > 0), 0) AS position_added,
+       coalesce(sum(change) FILTER (trigger = 'position' AND change < 0), 0) AS position_removed,
+       arg_max(value, i) AS close_value
+FROM u GROUP BY owner, symbol"""
+
+SUSPECT_TICKS_SQL = f"""{BASE},\n{_ON_QUOTE},
+arrivals AS (SELECT t.symbol, t.window_end FROM positions p ASOF JOIN ticks t ON p.symbol = t.symbol AND p.ts >= t.window_end),
+n AS (SELECT symbol, window_end, count(*) AS updates
+      FROM (SELECT symbol, ts AS window_end FROM on_quote UNION ALL FROM arrivals) GROUP BY ALL),
+usual AS (SELECT symbol, median(price) FILTER (isfinite(price) AND price > 0) AS usual_price FROM ticks GROUP BY symbol)
+SELECT symbol, window_end, price, seq, usual_price, coalesce(updates, 0) AS updates
+FROM ticks JOIN usual USING (symbol) LEFT JOIN n USING (symbol, window_end)
+WHERE NOT isfinite(price) OR price <= 0 OR price > 2 * usual_price OR price < usual_price / 2"""
+
+
+def book_rebuild_sql(keep: int = 100_000) -> str:
+    """Per owner, the position messages that its holdings come from, numbered from the newest."""
+    return f"""WITH {MESSAGES_CTE},\n{POSITIONS_CTE},
+numbered AS (SELECT seq, row_number() OVER (ORDER BY ts DESC, seq DESC) AS number FROM messages WHERE subject = 'positions'),
+book AS (SELECT owner, symbol, arg_max(seq, (ts, seq)) AS seq FROM positions GROUP BY owner, symbol)
+SELECT owner, count(*) AS holdings, count(*) FILTER (number > {keep}) AS lost, max(number) AS messages_needed
+FROM book JOIN numbered USING (seq) GROUP BY owner"""
+
+
+BOOK_REBUILD_SQL = book_rebuild_sql()
+
 SYMBOL_STALENESS_SQL = f"""WITH {MESSAGES_CTE},\n{QUOTES_CTE},\n{POSITIONS_CTE},\n{ticks_cte(10_000_000)},
 ends AS (SELECT DISTINCT window_end FROM ticks),
 holders AS (SELECT owner, symbol, min(ts) AS since FROM positions GROUP BY owner, symbol),

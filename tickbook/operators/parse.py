@@ -177,18 +177,16 @@ def parse_value_updates(messages: DataFrame) -> DataFrame:
     Only payloads of exactly the published form qualify, with numeric amount
     and value; anything else, including null, is dropped.
     """
+    updates = messages.where(F.col("subject") == F.lit(VALUE_UPDATES_SUBJECT))
+    return (with_value_update(updates).where("update is not null")
+            .select("seq", "ts", "update.*"))
+
+
+def with_value_update(rows: DataFrame) -> DataFrame:
+    """Add ``update`` (owner, symbol, amount, value) read from the text ``payload``; null if it isn't one."""
     payload = F.col("payload")
-    ok = F.coalesce(payload.rlike(VALUE_UPDATE_PATTERN), F.lit(False))
-    amount_text = F.regexp_extract(payload, VALUE_UPDATE_PATTERN, 3)
-    value_text = F.regexp_extract(payload, VALUE_UPDATE_PATTERN, 4)
-    return (messages
-            .where(F.col("subject") == F.lit(VALUE_UPDATES_SUBJECT))
-            .where(ok)
-            .select(
-                "seq", "ts",
-                F.regexp_extract(payload, VALUE_UPDATE_PATTERN, 1).alias("owner"),
-                F.regexp_extract(payload, VALUE_UPDATE_PATTERN, 2).alias("symbol"),
-                numbers.to_number(amount_text).alias("amount"),
-                numbers.to_number(value_text).alias("value"),
-            )
-            .where(F.col("amount").isNotNull() & F.col("value").isNotNull()))
+    owner, symbol, amount, value = (F.regexp_extract(payload, VALUE_UPDATE_PATTERN, i) for i in range(1, 5))
+    amount, value = numbers.to_number(amount), numbers.to_number(value)
+    ok = payload.rlike(VALUE_UPDATE_PATTERN) & amount.isNotNull() & value.isNotNull()
+    return rows.withColumn("update", F.when(ok, F.struct(
+        owner.alias("owner"), symbol.alias("symbol"), amount.alias("amount"), value.alias("value"))))

@@ -106,6 +106,13 @@ def value_on_position(ticks: DataFrame, positions: DataFrame,
     return _valued_on_arrival(_among_ticks(ticks, positions, bucket_seconds))
 
 
+def arrivals_per_tick(ticks: DataFrame, positions: DataFrame,
+                      bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
+    """How many positions :func:`value_on_position` values at each tick: (symbol, window_end, n)."""
+    placed = _among_ticks(ticks, positions, bucket_seconds).where("tick is not null")
+    return placed.groupBy("symbol", F.col("tick.window_end").alias("window_end")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def value_on_position_last_tick(ticks: DataFrame, positions: DataFrame,
                                 bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """Positions valued only when the single remembered tick is for their symbol.

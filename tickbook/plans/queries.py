@@ -1,7 +1,7 @@
 """Table-level queries: each reads the landed tables in ``folder`` and returns a DataFrame.
 
-``folder`` holds ``message_log``, ``quote_lines``, ``position_lines`` and
-``publish_outcomes`` as ``<name>.parquet``. Jobs that store results or keep
+``folder`` holds ``message_log``, ``quote_lines``, ``position_lines``,
+``publish_outcomes`` and ``value_publishes`` as ``<name>.parquet``. Jobs that store results or keep
 state write under the shared ``spark.checkpoint.dir``, in a fresh folder per
 call. Parameters take the documented defaults of each operator.
 """
@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.subjects import matches
-from tickbook.operators import bars, book, conflate, counters, parse, quality, render, routing, staleness, valuation
+from tickbook.operators import (bars, book, conflate, counters, failures, parse, profit, quality, render, routing,
+                                staleness, suspects, valuation)
 from tickbook.plans import incremental, jobs
 from tickbook.session import work_folder
 from tickbook.sources import lines as line_sources
 from tickbook.sources.messages import decoded_copies, read_messages
 from tickbook.sources.sinks import write_messages
 from tickbook.sources.tables import (read_lines, read_message_log, read_publish_outcomes,
-                                     table_path)
+                                     read_value_publishes, table_path)
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +70,10 @@ def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return read_publish_outcomes(spark, table_path(folder, "publish_outcomes"))
 
 
+def _value_publishes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_value_publishes(spark, table_path(folder, "value_publishes"))
+
+
 def _quote_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, table_path(folder, "quote_lines"))
 
@@ -226,9 +231,12 @@ def position_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_value_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Value-update messages read back into columns."""
-    return parse.parse_value_updates(_messages(
-        spark, folder, F.col("subject") == F.lit(parse.VALUE_UPDATES_SUBJECT)))
+    """Value updates on the bus and in the publish attempts, read back into columns."""
+    columns = ["source", "seq", "ts", "owner", "symbol", "amount", "value"]
+    consumed = parse.parse_value_updates(_messages(spark, folder, F.col("subject") == F.lit(parse.VALUE_UPDATES_SUBJECT)))
+    attempts = failures.read_attempts(_value_publishes(spark, folder)).where("update is not null").select("seq", "ts", "update.*")
+    return (consumed.withColumn("source", F.lit("message_log")).select(*columns)
+            .unionByName(attempts.withColumn("source", F.lit("value_publishes")).select(*columns)))
 
 
 # --- conflation, book, valuation -------------------------------------------------
@@ -274,6 +282,12 @@ def book_merge(spark: SparkSession, folder: str, after_seq: int | None = None) -
     return incremental.book_merge(spark, log, state)
 
 
+def book_rebuild_check(spark: SparkSession, folder: str, keep: int = routing.LOG_LIMITS["POSITIONS"]) -> DataFrame:
+    """Per owner, how many of the newest position messages a rebuilt book needs, and what the log's limit loses."""
+    logged = _message_keys(spark, folder, routing.stream_of(F.col("subject")) == "POSITIONS")
+    return book.messages_needed(_stored(spark, position_book(spark, folder), "holdings"), logged, keep)
+
+
 def revalue_on_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Every holder revalued at every tick of its symbol."""
     ticks, positions = _valuation_inputs(spark, folder)
@@ -314,6 +328,18 @@ def owner_balances(spark: SparkSession, folder: str, window_seconds: float = 10)
     return jobs.owner_balances(_log(spark, folder), window_seconds)
 
 
+def profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holding, its first and last value and what prices and positions added or took between."""
+    return profit.profit_and_loss(market_values(spark, folder))
+
+
+def suspect_ticks(spark: SparkSession, folder: str, factor: float = suspects.FACTOR) -> DataFrame:
+    """Ticks priced far from their symbol's median, with the number of market values each one distorted."""
+    ticks, positions = _valuation_inputs(spark, folder)
+    found = _stored(spark, suspects.suspect_ticks(ticks, factor), "suspect-ticks")
+    return suspects.with_updates(found, ticks, positions)
+
+
 def late_value_corrections(spark: SparkSession, folder: str, late_seconds: float = 60) -> DataFrame:
     """Published market values that late messages made wrong or missing."""
     return jobs.late_value_corrections(_log(spark, folder), late_seconds)
@@ -384,6 +410,14 @@ def write_messages_query(spark: SparkSession, folder: str, state_dir: str | None
                                     state_dir or work_folder(spark, "value-messages", unique=True), batch_id)
 
 
+def republish_failed_updates(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Holdings whose latest value update failed to publish; each of these updates is published again, once.
+
+    Calls with the same ``state_dir`` publish nothing twice.
+    """
+    return incremental.republish_failed_updates(spark, _value_publishes(spark, folder), state_dir or work_folder(spark, "republished", unique=True))
+
+
 # --- jobs ---------------------------------------------------------------------------
 
 def conflation_job(spark: SparkSession, folder: str) -> DataFrame:

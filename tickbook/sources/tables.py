@@ -31,12 +31,12 @@ PUBLISH_OUTCOMES_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-# Decoded messages: the payload bytes as UTF-8 text.
-MESSAGES_SCHEMA = T.StructType([
+VALUE_PUBLISHES_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("ts", T.TimestampType()),
-    T.StructField("subject", T.StringType()),
-    T.StructField("payload", T.StringType()),
+    T.StructField("writer", T.StringType()),
+    T.StructField("acked", T.BooleanType()),
+    T.StructField("payload", T.BinaryType()),
 ])
 
 
@@ -55,6 +55,11 @@ def read_publish_outcomes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PUBLISH_OUTCOMES_SCHEMA).parquet(path)
 
 
+def read_value_publishes(spark: SparkSession, path: str) -> DataFrame:
+    """Attempts to publish a value update (seq, ts, writer, acked, payload bytes)."""
+    return spark.read.schema(VALUE_PUBLISHES_SCHEMA).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
