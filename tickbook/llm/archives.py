@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook.llm.texts import store
+
 REVISIT_FROM_BYTES = 1000
 BATCH_BYTES = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -108,15 +110,16 @@ def with_revisits(captures: DataFrame, rank: Column | None = None) -> DataFrame:
 
     Of equal payloads of at least ``REVISIT_FROM_BYTES``, the capture highest by
     ``rank`` (else the latest) stays a response; the others get its identifier
-    as ``refers_to``.
+    as ``refers_to``. This is decided without payloads; these move by record only,
+    so that many equal or empty ones never meet in one task.
     """
     rank = rank if rank is not None else F.col("captured")
-    groups = (captures.where(F.col("payload_bytes") >= REVISIT_FROM_BYTES).groupBy("payload_digest")
-              .agg(F.max(F.struct(rank.alias("rank"), "record_id", "url")).alias("first"), F.count("*").alias("n")).where("n > 1")
-              .select("payload_digest", F.col("first.record_id").alias("first_id"), F.col("first.url").alias("first_url")))
-    other = F.col("first_id") != F.col("record_id")
-    return captures.join(groups, "payload_digest", "left").select(
-        *captures.columns, F.when(other, F.col("first_id")).alias("refers_to"), F.when(other, F.col("first_url")).alias("refers_to_url"))
+    large = store(captures.where(F.col("payload_bytes") >= REVISIT_FROM_BYTES).select("payload_digest", rank.alias("rank"), "record_id", "url"), "large-captures")
+    groups = store(large.groupBy("payload_digest").agg(F.max(F.struct("rank", "record_id", "url")).alias("first"), F.count("*").alias("n")).where("n > 1")
+                   .select("payload_digest", F.col("first.record_id").alias("first_id"), F.col("first.url").alias("first_url")), "equal-captures")
+    others = store(large.join(groups, "payload_digest").where("first_id != record_id")
+                   .select("record_id", F.col("first_id").alias("refers_to"), F.col("first_url").alias("refers_to_url")), "revisits")
+    return captures.join(others, "record_id", "left").select(*captures.columns, "refers_to", "refers_to_url")
 
 
 def _warc_record(record_id: str, kind: str, date: str, headers: list[tuple[str, str | None]], block: bytes) -> bytes:
