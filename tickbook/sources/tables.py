@@ -23,6 +23,9 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Lines of both kinds in one upload; ``kind`` is ``quotes`` or ``positions``.
+UPLOADS_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), *LINES_SCHEMA])
+
 PUBLISH_OUTCOMES_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("ts", T.TimestampType()),

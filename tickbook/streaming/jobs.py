@@ -26,12 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbook.functions.subjects import matches
 from tickbook.operators import book as book_ops
 from tickbook.operators import counters, parse, render, routing
+from tickbook.operators.valuation import FEED_COLUMNS
 from tickbook.sources import lines as line_sources
 from tickbook.sources.buckets import read_buckets, upsert
 from tickbook.sources.messages import decode_utf8, valid_utf8
 from tickbook.sources.segments import append_to_logs, read_logs
 from tickbook.sources.sinks import read_state, write_state
-from tickbook.sources.tables import LINES_SCHEMA, MESSAGE_LOG_SCHEMA, PUBLISH_OUTCOMES_SCHEMA
+from tickbook.sources.tables import LINES_SCHEMA, MESSAGE_LOG_SCHEMA, PUBLISH_OUTCOMES_SCHEMA, UPLOADS_SCHEMA
 from tickbook.streaming import steps
 from tickbook.streaming.copies import first_copies
 from tickbook.streaming.ordered import OrderedSlices, slice_output
@@ -295,6 +296,31 @@ def valuation_processor(state_dir: str, quote_scope: str = "per_symbol",
                          steps.valuation_step(quote_scope, width_seconds), window_release(width_seconds))
 
 
+def value_uploads(spark: SparkSession, source: str, folder: str, available_now: bool = True,
+                  delay_seconds: float = DEFAULT_DELAY_SECONDS,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Value holdings from uploaded quote and position lines as their files arrive in ``source``.
+
+    ``folder`` keeps the job's cursor, state and output; :func:`uploaded_values`
+    reads its feed. A job that was stopped goes on where it was when it is
+    started again with the same folder. With ``available_now`` the run ends with
+    the last file and closes the windows still open.
+    """
+    processor = valuation_processor(f"{folder}/job", delay_seconds=delay_seconds)
+    stream = _stream(spark, UPLOADS_SCHEMA, source, max_files_per_trigger)
+    query = _start(stream.writeStream.foreachBatch(lambda lines, batch_id: processor(line_sources.upload_messages(lines), batch_id)),
+                   f"{folder}/checkpoint", available_now)
+    if available_now:
+        processor.flush(spark)
+        processor.report_late_rows(spark)
+    return query
+
+
+def uploaded_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The market value feed that :func:`value_uploads` has written."""
+    return slice_output(spark, f"{folder}/job", "values").select(*FEED_COLUMNS)
+
+
 def value_log(spark: SparkSession, state_dir: str, keep: int = steps.VALUE_LOG_LIMIT) -> DataFrame:
     """The newest ``keep`` messages that a valuation job has published."""
     return steps.read_value_log(spark, read_state(spark, state_dir)["op"]["value_log"], keep)
