@@ -102,6 +102,26 @@ def value_runs(runs: DataFrame, numbered: DataFrame) -> DataFrame:
     )
 
 
+def values_per_run(runs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The values of :func:`value_runs` with one row for each run.
+
+    ``values`` holds them in order of time, ``ts`` and ``seq`` are those of the
+    first one. What only needs sums over a holding's values never has to shuffle
+    the values themselves.
+    """
+    keys = _run_keys(runs)
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "ts", "seq", "price")))
+    blocks = numbered.repartition(tasks, *keys).groupBy(*keys).agg(in_order.alias("_ticks"))
+    blocks = blocks.select(*keys, F.col("_ticks.price").alias("_prices"), F.col("_ticks.ts").alias("_ts"), F.col("_ticks.seq").alias("_seq"))
+    first = F.expr(f"cast(greatest(passed - _block * {BLOCK_TICKS}, 0) as int)")
+    end = F.expr(f"cast(least(until - _block * {BLOCK_TICKS}, {BLOCK_TICKS}) as int)")
+    amount = F.col("amount")
+    return (runs.repartition(tasks, *keys).join(blocks, keys)
+            .select("owner", "symbol", F.transform(F.slice("_prices", first + 1, end - first), lambda price: amount * price).alias("values"),
+                    F.get("_ts", first).alias("ts"), F.get("_seq", first).alias("seq")))
+
+
 def newest_since(runs: DataFrame, numbered: DataFrame, keep: int, bucket_seconds: float = 60) -> Column:
     """A condition on ``ts`` that holds for the newest ``keep`` updates, and for few others.
 

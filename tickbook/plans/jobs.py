@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickbook.functions.subjects import matches
 from tickbook.functions.text import (delivery_error_text, delivery_rate_text,
                                      market_value_text, quote_text)
-from tickbook.operators import (balances, conflate, corrections, counters, parse, quality, render,
+from tickbook.operators import (balances, conflate, corrections, counters, parse, profit, quality, render,
                                 routing, valuation)
 from tickbook.sources import lines as line_sources
 from tickbook.sources.messages import decoded_copies, read_messages
@@ -82,6 +82,13 @@ def owner_balances(log: DataFrame, window_seconds: float = balances.WINDOW_SECON
     return balances.owner_balances(write_table(balances.last_values(updates, window_seconds), folder), window_seconds)
 
 
+def profit_and_loss(log: DataFrame) -> DataFrame:
+    """What moved each holding's value, summed up where the values of a run of ticks arise."""
+    ticks, positions = valuation_inputs(log)
+    on_ticks = profit.runs_of_values(valuation.values_per_run(*valuation.quote_runs(ticks, positions)))
+    return profit.moved_values(on_ticks.unionByName(profit.single_updates(valuation.value_on_position(ticks, positions))))
+
+
 def late_value_corrections(log: DataFrame, late_seconds: float = quality.DEFAULT_LATE_SECONDS,
                            width_seconds: float = VALUATION_SECONDS) -> DataFrame:
     """Market values to retract and to add because messages arrived late.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.subjects import matches
-from tickbook.operators import (bars, book, conflate, counters, failures, parse, profit, quality, render, routing,
+from tickbook.operators import (bars, book, conflate, counters, failures, parse, quality, render, routing,
                                 staleness, suspects, valuation)
 from tickbook.plans import incremental, jobs
 from tickbook.session import work_folder
@@ -330,7 +330,7 @@ def owner_balances(spark: SparkSession, folder: str, window_seconds: float = 10)
 
 def profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Per holding, its first and last value and what prices and positions added or took between."""
-    return profit.profit_and_loss(market_values(spark, folder))
+    return jobs.profit_and_loss(_log(spark, folder))
 
 
 def suspect_ticks(spark: SparkSession, folder: str, factor: float = suspects.FACTOR) -> DataFrame:
