@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import message_log
 from tickbook.functions.text import market_value_text
+from tickbook.operators import balances, corrections, profit, valuation
 from tickbook.plans import jobs
 from tickbook.streaming import jobs as sj
 
@@ -42,6 +43,30 @@ def test_value_log_is_filled_from_the_newest_values_only(spark, scratch_dir):
     assert newest.join(kept.select("ts", "owner", F.col("payload").cast("string").alias("text")), ["ts", "owner", "text"]).count() == 40
 
 
+def test_profit_is_summed_up_per_run_of_ticks(spark):
+    ticks, positions = jobs.valuation_inputs(message_log(spark, ROWS))
+    runs = profit.runs_of_values(valuation.values_per_run(*valuation.quote_runs(ticks, positions)))
+    assert 0 < runs.count() < VALUES / 40
+    expected = profit.profit_and_loss(valuation.market_values(ticks, positions)).collect()
+    assert len(expected) == 20
+    assert sorted(map(tuple, jobs.profit_and_loss(message_log(spark, ROWS)).collect())) == sorted(map(tuple, expected))
+
+
+def test_balances_shuffle_stored_values_once(spark, scratch_dir, capsys):
+    ticks, positions = jobs.valuation_inputs(message_log(spark, ROWS))
+    balances.last_values(valuation.market_values(ticks, positions)).write.parquet(f"{scratch_dir}/values")
+    balances.owner_balances(spark.read.parquet(f"{scratch_dir}/values")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_late_position_puts_only_values_in_doubt_while_it_is_in_force(spark):
+    ticks, positions = jobs.valuation_inputs(message_log(spark, [*ROWS, (400, 100.2, "positions", "owner1,AAA,7"), (350, 110.2, "positions", "owner1,AAA,9")]))
+    late = spark.createDataFrame([(400,)], "seq long")
+    before, after = corrections.changed_holdings(*valuation.quote_runs(ticks, corrections.with_amount_without_late(positions, late)))
+    assert [{(r.owner, r.amount) for r in values.collect()} for values in (before, after)] == [{("owner1", 1.0)}, {("owner1", 7.0)}]
+    assert before.count() == after.count() == 10
+
+
 def test_rendering_stays_short_enough_to_run_compiled(spark, capsys):
     numbers = spark.range(10).select((F.col("id") * 1.5).alias("v"))
     numbers.select(market_value_text(F.lit("ann"), F.lit("AAA"), F.col("v"), F.col("v") * 3)).explain("codegen")
