@@ -29,7 +29,7 @@ SEPARATOR_ID = 1
 #: Attention costs as much as the rest of the model at six times its width.
 MODEL_WIDTH = 1024
 #: Remembered chunks and words; beyond that the half met last, which is rarer, is forgotten.
-KNOWN_CHUNKS, KNOWN_WORDS = 150_000, 400_000
+KNOWN_CHUNKS, KNOWN_WORDS = 300_000, 400_000
 
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long")
