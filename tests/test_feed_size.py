@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import message_log
+from tests.builders import at, message_log
+from tests.compare import assert_same, spark_rows
 from tickbook.functions.text import market_value_text
 from tickbook.operators import balances, corrections, profit, valuation
 from tickbook.plans import jobs
@@ -73,3 +76,28 @@ def test_rendering_stays_short_enough_to_run_compiled(spark, capsys):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # the Java virtual machine never compiles a method of more than 8000 bytes
     assert sizes and max(sizes) < 8000
+
+
+def _stored_feed(spark, slices):
+    """Made-up slices of a stream, each with its ticks and positions, as runs of ticks."""
+    stored = [[df.withColumn("slice", F.lit(k)) for df in valuation.quote_runs(ticks, positions)] for k, (ticks, positions) in enumerate(slices)]
+    return [reduce(DataFrame.unionByName, tables) for tables in zip(*stored, strict=True)]
+
+
+def test_feeds_are_compared_without_shuffling_their_values(spark, scratch_dir, capsys):
+    ticks, positions = jobs.valuation_inputs(message_log(spark, [*ROWS, (400, 90.2, "positions", "owner1,AAA,7")]))
+    cut = F.col("window_end") <= F.lit(at(70))
+    held = positions.where("seq < 400")
+    # one window's ticks stand twice in the first feed and are missing from the second, whose last slice was stored twice
+    whole = _stored_feed(spark, [(ticks.unionByName(ticks.where(F.col("window_end") == F.lit(at(100)))), positions)])
+    rest = (ticks.where(~cut).where(F.col("window_end") != F.lit(at(100))), positions)
+    parts = _stored_feed(spark, [(ticks.where(cut), held), rest, rest])
+    common = corrections.common_ticks(whole=whole[1], parts=parts[1])
+    common.write.parquet(f"{scratch_dir}/ticks")
+    counted = corrections.count_in_runs(spark.read.parquet(f"{scratch_dir}/ticks"), whole=whole[0], parts=parts[0])
+    expected = corrections.count_in_feeds(whole=valuation.value_runs(*whole), parts=valuation.value_runs(*parts))
+    assert_same(spark_rows(counted, expected.columns), spark_rows(expected))
+    assert {(r.whole, r.parts) for r in counted.select("whole", "parts").distinct().collect()} == {(1, 1), (1, 2), (2, 0)}
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[:plan.index("Join")]  # the values arise in the join
