@@ -78,6 +78,21 @@ def test_rendering_stays_short_enough_to_run_compiled(spark, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_positions_are_placed_among_ticks_once_for_both_kinds_of_values(spark, capsys):
+    feed = jobs.market_values(message_log(spark, [*ROWS, (400, 90.2, "positions", "owner1,AAA,7")]), "last_tick")
+    assert feed.count() == VALUES + 1
+    feed.explain()
+    assert capsys.readouterr().out.count("Union") == 1  # only that of the two kinds
+
+
+def test_text_shared_by_a_run_is_rendered_before_its_values_arise(spark, capsys):
+    jobs.valuation_job(message_log(spark, ROWS)).explain()
+    plan = capsys.readouterr().out
+    joined = plan.index("Join")
+    assert "MarketValue{" not in plan[:joined]
+    assert "MarketValue{" in plan[joined:]
+
+
 def _stored_feed(spark, slices):
     """Made-up slices of a stream, each with its ticks and positions, as runs of ticks."""
     stored = [[df.withColumn("slice", F.lit(k)) for df in valuation.quote_runs(ticks, positions)] for k, (ticks, positions) in enumerate(slices)]

@@ -42,7 +42,11 @@ def is_number(text: Column) -> Column:
     return F.coalesce(trim_low(text).rlike(NUMBER_PATTERN), F.lit(False))
 
 
+def number_value(text: Column) -> Column:
+    """The double value of ``text`` that :func:`is_number` holds for."""
+    return trim_low(text).try_cast("double")
+
+
 def to_number(text: Column) -> Column:
     """The double value of ``text``, or null when it is not a number."""
-    trimmed = trim_low(text)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    return F.when(trim_low(text).rlike(NUMBER_PATTERN), number_value(text))

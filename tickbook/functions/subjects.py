@@ -62,7 +62,7 @@ def matches(subject: Column, pattern: str) -> Column:
 
 def strip_trailing(col: Column, char: str) -> Column:
     """Remove every trailing ``char`` (Java's split drops trailing empty parts)."""
-    return F.regexp_replace(col, re.escape(char) + r"+\z", "")
+    return F.rtrim(col, F.lit(char))
 
 
 def split_java(col: Column, char: str) -> Column:

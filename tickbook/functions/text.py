@@ -32,15 +32,24 @@ def _any_text(number: Column) -> Column:
 
 def market_value_text(owner: Column, symbol: Column, amount: Column, value: Column) -> Column:
     """``MarketValue{owner='o', symbol='s', amount='a', value=v}``; amount quoted."""
+    return market_value_end(market_value_start(owner, symbol, amount), value)
+
+
+def market_value_start(owner: Column, symbol: Column, amount: Column) -> Column:
+    """The text of a market value up to the value itself."""
     return F.concat(
         F.lit("MarketValue{owner='"), owner,
         F.lit("', symbol='"), symbol,
         F.lit("', amount='"), double_text(amount),
-        F.lit("', value="), double_text(value),
-        F.lit("}"),
+        F.lit("', value="),
     )
 
 
+def market_value_end(start: Column, value: Column) -> Column:
+    """The whole text of a market value, from its :func:`market_value_start`."""
+    return F.concat(start, double_text(value), F.lit("}"))
+
+
 def position_text(owner: Column, symbol: Column, amount: Column) -> Column:
     """``Position{owner='o', symbol='s', amount=a}``; amount unquoted."""
     return F.concat(

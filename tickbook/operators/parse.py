@@ -20,18 +20,14 @@ POSITIONS_SUBJECT = "positions"
 VALUE_UPDATES_SUBJECT = "mvupdates"
 
 
-def _quote_parts(subject: Column) -> Column:
-    return subjects.split_java(subject, ".")
-
-
 def quote_subject_ok(subject: Column) -> Column:
     """The subject, trailing dots removed, has exactly two dot-separated parts."""
-    return F.size(_quote_parts(subject)) == 2
+    return subject.rlike(r"\A[^.]*\.[^.]+\.*\z")
 
 
 def quote_symbol(subject: Column) -> Column:
-    """Second subject part after trailing dots are removed, case kept."""
-    return F.get(_quote_parts(subject), 1)
+    """Second part of a subject that :func:`quote_subject_ok` holds for, case kept."""
+    return F.substring_index(subjects.strip_trailing(subject, "."), ".", -1)
 
 
 def _position_fields(payload: Column) -> Column:
@@ -59,7 +55,7 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     return valid_quotes(messages).select(
         "seq", "ts",
         quote_symbol(F.col("subject")).alias("symbol"),
-        numbers.to_number(F.col("payload")).alias("price"),
+        numbers.number_value(F.col("payload")).alias("price"),
     )
 
 
@@ -87,7 +83,7 @@ def parse_positions(messages: DataFrame) -> DataFrame:
         "seq", "ts",
         F.get(fields, 0).alias("owner"),
         F.get(fields, 1).alias("symbol"),
-        numbers.to_number(F.get(fields, 2)).alias("amount"),
+        numbers.number_value(F.get(fields, 2)).alias("amount"),
     )
 
 

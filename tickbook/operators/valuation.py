@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbook.functions.text import market_value_end, market_value_start
 from tickbook.operators.book import position_book
 from tickbook.operators.conflate import last_tick_per_window, latest_quotes
 from tickbook.operators.ordering import number_in_order, time_bucket, with_next
@@ -29,13 +30,17 @@ VALUE_COLUMNS = ["owner", "symbol", "amount", "value", "ts", "seq", "trigger"]
 FEED_COLUMNS = ["trigger", "owner", "symbol", "amount", "value", "ts", "seq"]
 
 
-def _among_ticks(ticks: DataFrame, positions: DataFrame, bucket_seconds: float) -> DataFrame:
+def among_ticks(ticks: DataFrame, positions: DataFrame, bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """Positions with the ticks of their symbol up to their time, a tick at equal time included.
 
     Adds ``passed`` (number of these ticks), ``tick`` (the last one, null if
     there is none) and ``total`` (number of all the symbol's ticks). Events are
     put in order within ``(symbol, bucket)``; earlier buckets add their sums.
+    Where several functions here take the same ticks and positions, they can be
+    given this result, stored, for the positions; it is then used as it is.
     """
+    if "passed" in positions.columns:
+        return positions
     event = F.struct("window_end", "seq", "price")
     events = (ticks.select("symbol", F.col("window_end").alias("ts"), event.alias("_tick"))
               .unionByName(positions.select("symbol", "ts", "seq", "owner", "amount"), allowMissingColumns=True)
@@ -72,7 +77,7 @@ def quote_runs(ticks: DataFrame, positions: DataFrame,
     Runs have one row for up to 64 values. Ticks have their ``number``, counted
     from 0 per symbol.
     """
-    held = _holding_blocks(_among_ticks(ticks, positions, bucket_seconds), bucket_seconds)
+    held = _holding_blocks(among_ticks(ticks, positions, bucket_seconds), bucket_seconds)
     numbered = number_in_order(ticks.select("symbol", F.col("window_end").alias("ts"), "seq", "price"),
                                ["symbol"], "number", bucket_seconds)
     numbered = numbered.withColumn("number", F.col("number") - 1)
@@ -84,21 +89,23 @@ def _run_keys(runs: DataFrame) -> list[str]:
     return [c for c in ("slice", "symbol") if c in runs.columns] + ["_block"]
 
 
-def value_runs(runs: DataFrame, numbered: DataFrame) -> DataFrame:
+def value_runs(runs: DataFrame, numbered: DataFrame, **per_run: Column) -> DataFrame:
     """One value for each tick of each run of :func:`quote_runs`.
 
     Far more rows come out than go in, so both tables are spread over all
-    shuffle partitions, however small they are.
+    shuffle partitions, however small they are. ``per_run`` are further columns,
+    computed once for all values of a run.
     """
     keys = _run_keys(runs)
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = (runs.repartition(tasks, *keys).join(numbered.repartition(tasks, *keys), keys)
+    joined = (runs.repartition(tasks, *keys).withColumns(per_run).join(numbered.repartition(tasks, *keys), keys)
               .where("passed <= number and number < until"))
     return joined.select(
         "owner", "symbol", "amount",
         (F.col("amount") * F.col("price")).alias("value"),
         "ts", "seq",
         F.lit("quote").alias("trigger"),
+        *per_run,
     )
 
 
@@ -165,13 +172,13 @@ def value_on_position(ticks: DataFrame, positions: DataFrame,
     Positions before their symbol's first tick produce nothing. At equal time
     the tick counts as earlier.
     """
-    return _valued_on_arrival(_among_ticks(ticks, positions, bucket_seconds))
+    return _valued_on_arrival(among_ticks(ticks, positions, bucket_seconds))
 
 
 def arrivals_per_tick(ticks: DataFrame, positions: DataFrame,
                       bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """How many positions :func:`value_on_position` values at each tick: (symbol, window_end, n)."""
-    placed = _among_ticks(ticks, positions, bucket_seconds).where("tick is not null")
+    placed = among_ticks(ticks, positions, bucket_seconds).where("tick is not null")
     return placed.groupBy("symbol", F.col("tick.window_end").alias("window_end")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -186,7 +193,7 @@ def value_on_position_last_tick(ticks: DataFrame, positions: DataFrame,
     slot = last_tick_per_window(ticks).select("symbol", F.col("window_end").alias("ts"), "seq")
     slot = with_next(slot, [], "ts", "_replaced", bucket_seconds).select(
         "symbol", F.col("ts").alias("_since"), "_replaced")
-    placed = _among_ticks(ticks, positions, bucket_seconds).withColumn("_since", F.col("tick.window_end"))
+    placed = among_ticks(ticks, positions, bucket_seconds).withColumn("_since", F.col("tick.window_end"))
     return _valued_on_arrival(placed.join(slot, ["symbol", "_since"]).where("_replaced is null or ts < _replaced"))
 
 
@@ -218,6 +225,17 @@ def feed(on_quote: DataFrame, on_position: DataFrame) -> DataFrame:
     return on_quote.select(*FEED_COLUMNS).unionByName(on_position.select(*FEED_COLUMNS))
 
 
+def feed_with_text(runs: DataFrame, numbered: DataFrame, on_position: DataFrame) -> DataFrame:
+    """The update feed with the published ``text`` of each value, from what :func:`quote_runs` gives.
+
+    The part of the text that all values of a run share is rendered once.
+    """
+    start = market_value_start(F.col("owner"), F.col("symbol"), F.col("amount"))
+    return (value_runs(runs, numbered, _start=start).select(*FEED_COLUMNS, "_start")
+            .unionByName(on_position.select(*FEED_COLUMNS, start.alias("_start")))
+            .select(*FEED_COLUMNS, market_value_end(F.col("_start"), F.col("value")).alias("text")))
+
+
 def current_holding_values(positions: DataFrame, ticks: DataFrame) -> DataFrame:
     """Every current holding valued at its symbol's latest tick.
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.subjects import matches
-from tickbook.functions.text import (delivery_error_text, delivery_rate_text,
-                                     market_value_text, quote_text)
+from tickbook.functions.text import delivery_error_text, delivery_rate_text, quote_text
 from tickbook.operators import (balances, conflate, corrections, counters, parse, profit, quality, render,
                                 routing, valuation)
 from tickbook.sources import lines as line_sources
@@ -72,6 +71,13 @@ def valuation_inputs(log: DataFrame, width_seconds: float = VALUATION_SECONDS
     return write_table(ticks, f"{folder}/ticks"), write_table(positions, f"{folder}/positions")
 
 
+def market_values(log: DataFrame, quote_scope: str = "per_symbol") -> DataFrame:
+    """The market value feed; where each position stands among the ticks is stored, as both kinds of values need it."""
+    ticks, positions = valuation_inputs(log)
+    folder = work_folder(log.sparkSession, "placed-positions", unique=True)
+    return valuation.market_values(ticks, write_table(valuation.among_ticks(ticks, positions), folder), quote_scope)
+
+
 def owner_balances(log: DataFrame, window_seconds: float = balances.WINDOW_SECONDS) -> DataFrame:
     """Each owner's total market value at the end of every window in which it changed."""
     ticks, positions = valuation_inputs(log)
@@ -138,14 +144,14 @@ def valuation_job(log: DataFrame, quote_scope: str = "per_symbol",
     """
     ticks, positions = valuation_inputs(log, width_seconds)
     folder = work_folder(log.sparkSession, "valuation-runs", unique=True)
+    placed = write_table(valuation.among_ticks(ticks, positions), f"{folder}/placed")
     runs, numbered = (write_table(df, f"{folder}/{name}") for name, df in
-                      zip(("runs", "ticks"), valuation.quote_runs(ticks, positions), strict=True))
-    arrivals = write_table(valuation.value_arrivals(ticks, positions, quote_scope), f"{folder}/arrivals")
+                      zip(("runs", "ticks"), valuation.quote_runs(ticks, placed), strict=True))
+    arrivals = write_table(valuation.value_arrivals(ticks, placed, quote_scope), f"{folder}/arrivals")
 
     def values(where=None) -> DataFrame:
         parts = (numbered, arrivals) if where is None else (numbered.where(where), arrivals.where(where))
-        return valuation.feed(valuation.value_runs(runs, parts[0]), parts[1]).withColumn("text", market_value_text(
-            F.col("owner"), F.col("symbol"), F.col("amount"), F.col("value")))
+        return valuation.feed_with_text(runs, *parts)
 
     result = write_table(values(), output) if output else values()
     if positions_out:

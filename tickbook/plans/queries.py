@@ -308,14 +308,12 @@ def value_on_position_last_tick(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_values(spark: SparkSession, folder: str) -> DataFrame:
     """The full market value update feed (per-symbol quote scope)."""
-    ticks, positions = _valuation_inputs(spark, folder)
-    return valuation.market_values(ticks, positions, "per_symbol")
+    return jobs.market_values(_log(spark, folder), "per_symbol")
 
 
 def market_values_last_tick(spark: SparkSession, folder: str) -> DataFrame:
     """The update feed with the single remembered quote slot."""
-    ticks, positions = _valuation_inputs(spark, folder)
-    return valuation.market_values(ticks, positions, "last_tick")
+    return jobs.market_values(_log(spark, folder), "last_tick")
 
 
 def current_holding_values(spark: SparkSession, folder: str) -> DataFrame:
