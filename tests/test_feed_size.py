@@ -93,6 +93,17 @@ def test_text_shared_by_a_run_is_rendered_before_its_values_arise(spark, capsys)
     assert "MarketValue{" in plan[joined:]
 
 
+def test_micro_batches_are_not_cached_with_their_payloads(spark, scratch_dir, capsys):
+    def prepare(rows):
+        rows.explain()
+        return rows.select("seq", "ts", "_time")
+
+    processor = sj.OrderedSlices(f"{scratch_dir}/state", 0, prepare, lambda spark, released, op, *_: op)
+    processor(message_log(spark, ROWS), 0)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "InMemory" not in plan
+
+
 def _stored_feed(spark, slices):
     """Made-up slices of a stream, each with its ticks and positions, as runs of ticks."""
     stored = [[df.withColumn("slice", F.lit(k)) for df in valuation.quote_runs(ticks, positions)] for k, (ticks, positions) in enumerate(slices)]
